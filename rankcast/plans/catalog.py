@@ -1,0 +1,43 @@
+"""The list of jobs, and the plain SQL that states what the deterministic ones return.
+
+The SQL is in DuckDB's dialect and runs over views named after the input tables. It is written for
+clarity on small data, and the tests compare each job with it. A file `sql/<job>.sql` lies beside
+the job's code, and `${other}` in it stands for the query in another file.
+"""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+import re
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame
+
+import rankcast.plans
+import rankcast.streaming
+
+_PACKAGES = (rankcast.plans, rankcast.streaming)
+_SQL_FOLDERS = ("plans/sql", "plans/hotels/sql", "plans/mood/sql", "streaming/sql")
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: what the job modules list in `JOBS`."""
+    names = [found.name for package in _PACKAGES for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")]
+    return {job.__name__: job for name in names for job in getattr(importlib.import_module(name), "JOBS", ())}
+
+
+def writes_outputs(job: Callable[..., DataFrame]) -> bool:
+    """Whether a job takes an output folder for tables, models or reports of its own."""
+    return "output_dir" in inspect.signature(job).parameters
+
+
+def plain_sql(name: str) -> str | None:
+    """The SQL that states a job's result, or None if the result is not fixed."""
+    for folder in _SQL_FOLDERS:
+        source = resources.files("rankcast").joinpath(f"{folder}/{name}.sql")
+        if source.is_file():
+            return re.sub(r"\$\{(\w+)\}", lambda found: f"(\n{plain_sql(found[1])})", source.read_text("utf-8"))
+    return None
