@@ -20,6 +20,6 @@ SELECT
     avg(reading) FILTER (variable_name = 'mood') AS mood,
     avg(reading) FILTER (variable_name = 'screen') AS screen,
     avg(reading) FILTER (variable_name = 'sms') AS sms
-FROM sensor_log
-WHERE NOT isnan(reading) AND variable_name IN ${known_variables}
+FROM ${readings}
+WHERE reading IS NOT NULL AND variable_name IN ${known_variables}
 GROUP BY ALL

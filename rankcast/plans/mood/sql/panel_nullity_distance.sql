@@ -1,5 +1,8 @@
 WITH days AS (
-    SELECT list(DISTINCT variable_name) AS present FROM sensor_log WHERE NOT isnan(reading) GROUP BY person_id, logged_at::DATE
+    SELECT list(DISTINCT variable_name) AS present
+    FROM ${readings}
+    WHERE reading IS NOT NULL
+    GROUP BY person_id, logged_at::DATE
 ),
 pairs AS (
     SELECT a.name AS variable_a, b.name AS variable_b

@@ -3,8 +3,8 @@ WITH texts AS (
         person_id,
         logged_at::VARCHAR AS logged_at,
         variable_name,
-        CASE WHEN reading = 0 THEN '0' WHEN NOT isnan(reading) THEN reading::VARCHAR END AS reading
-    FROM sensor_log
+        CASE WHEN reading = 0 THEN '0' ELSE reading::VARCHAR END AS reading
+    FROM ${readings}
 )
 SELECT
     column_name,

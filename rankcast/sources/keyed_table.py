@@ -39,8 +39,8 @@ class KeyedTable:
             raise FileNotFoundError(f"no complete batch in {self.folder}")
         return self._newest_rows({number: self._rows(batch) for number, batch in batches.items()})
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> int:
-        """Insert or replace rows, one per key, and return the batch's number.
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> bool:
+        """Insert or replace rows, one per key, and tell whether the batch was new.
 
         A batch number that was applied before is skipped. Without a number, the next one is taken.
         """
@@ -48,14 +48,14 @@ class KeyedTable:
         last = max(live, default=-1)
         batch = last + 1 if batch is None else batch
         if batch <= last:
-            return batch
+            return False
         snapshot = not live or len(live) >= self.snapshot_every
         if snapshot:
             earlier = {number: self._rows(stored) for number, stored in live.items()}
             changes = self._newest_rows({**earlier, batch: changes})
         notes = {"snapshot": snapshot, "follows": last, "schema": changes.schema.jsonValue()}
         run_attempt(self.spark, self._path(batch), lambda outputs: outputs.table("rows", changes), notes)
-        return batch
+        return True
 
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch-{batch:010d}"

@@ -3,7 +3,7 @@ SELECT
     logged_at::DATE AS log_date,
     variable_name,
     count(*) AS row_count,
-    count(*) FILTER (NOT isnan(reading)) AS reading_count,
-    avg(reading) FILTER (NOT isnan(reading)) AS mean_reading
-FROM sensor_log
+    count(reading) AS reading_count,
+    avg(reading) AS mean_reading
+FROM ${readings}
 GROUP BY ALL

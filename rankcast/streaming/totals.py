@@ -49,6 +49,12 @@ def keep_up_to_date(totals: DataFrame, table: KeyedTable, checkpoint: str, every
     The query stops once it has caught up, unless it is to run `every` so often, such as "1 minute".
     The table and the checkpoint folder belong together and must be kept or replaced together.
     """
+
+    def deliver(changes: DataFrame, batch: int) -> None:
+        if not table.upsert(changes, batch):
+            # The table has this batch already, but the stream's state moves on only if it is computed.
+            changes.write.format("noop").mode("append").save()
+
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(table.upsert).trigger(**trigger).start()
+    return writer.foreachBatch(deliver).trigger(**trigger).start()

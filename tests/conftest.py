@@ -71,5 +71,7 @@ def awkward(tiny, tmp_path_factory):
     silent = first[first.variable_name != "mood"].assign(person_id="no mood")
     steady = first.assign(person_id="steady", reading=first.reading.where(first.variable_name != "mood", 7.0))
     log = pd.concat([log, twin, silent, steady[steady.variable_name != "activity"]], ignore_index=True)
-    write_table(folder, "sensor_log", log.assign(row_no=log.index).to_dict("records"))
+    # Missing readings come as null and as NaN.
+    readings = log.reading.astype(object).mask(log.index % 97 == 0, None)
+    write_table(folder, "sensor_log", log.assign(row_no=log.index, reading=readings).to_dict("records"))
     return str(folder)

@@ -20,7 +20,7 @@ def test_reads_see_the_newest_row_of_each_key_across_snapshots(spark, outputs):
     table = KeyedTable(spark, outputs.folder, ["key"], snapshot_every=2)
     for keys, value in (([1, 2, 3], "0"), ([2], "1"), ([3, 4], "2"), ([4], "int(NULL)")):
         table.upsert(changes(spark, keys, value))
-    table.upsert(changes(spark, [1], "99"), batch=1)
+    assert not table.upsert(changes(spark, [1], "99"), batch=1)
     assert dict(table.read().collect()) == {1: 0, 2: 1, 3: 2, 4: None}
     assert dict(table.read(as_of=1).collect()) == {1: 0, 2: 1, 3: 0}
     assert all("batch-0000000002" in path or "batch-0000000003" in path for path in table.read().inputFiles())
@@ -32,7 +32,7 @@ def test_a_failed_upsert_stays_invisible_and_can_be_repeated(spark, outputs):
     with pytest.raises(PySparkException):
         table.upsert(changes(spark, [1], "int(raise_error('lost'))"))
     assert table.last_batch() == 0
-    assert table.upsert(changes(spark, [1], "5")) == 1
+    assert table.upsert(changes(spark, [1], "5")) and table.last_batch() == 1
     assert dict(table.read().collect()) == {1: 5}
 
 

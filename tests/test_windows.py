@@ -66,9 +66,9 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, how):
 def test_salting_spreads_a_hot_key_over_tasks(spark):
     facts = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     lookup = spark.range(3000).selectExpr("id AS key", "id + 1 AS extra")
-    with settings(spark, {**as_if_large(50), **MANY_SLICES}):
+    with settings(spark, {**as_if_large(10), **MANY_SLICES}):
         placed = to_pandas(derive(attach(facts, lookup, ["key"]), {"task": "spark_partition_id()"}))
-    assert placed[placed.key == 0].task.value_counts().max() < 400
+    assert placed[placed.key == 0].task.value_counts().max() < 300
 
 
 def test_a_small_lookup_is_broadcast(spark, rows, capsys):
