@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
+from rankcast.runtime import spare_capacity
+
 Formulas = Mapping[str, str]
 
 _DESCENDING = " DESC"
+_FEWEST_COLUMNS_PER_SCAN = 8
 
 
 def quoted(name: str) -> str:
@@ -99,10 +103,18 @@ def observe(df: DataFrame, formulas: Formulas) -> tuple[DataFrame, Observation]:
     return df.observe(observation, *map(F.expr, _aliased(formulas))), observation
 
 
-def melt(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """Turn numeric columns into rows: the keys, the column's `name` and its `value` as a double."""
-    doubles = project(df, *keys, {column: f"double({quoted(column)})" for column in columns})
-    return doubles.unpivot([quoted(key) for key in keys], None, name, "value")
+def melt(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str, kind: str = "double") -> DataFrame:
+    """Turn columns into rows: the keys, the column's `name` and its `value` as the SQL type `kind`.
+
+    A table with too few files to occupy the cluster is read as several scans of some columns each,
+    which costs Parquet nothing extra and needs no shuffle.
+    """
+    scans, parts = min(spare_capacity(df), math.ceil(len(columns) / _FEWEST_COLUMNS_PER_SCAN)), []
+    for own in (columns[first::scans] for first in range(scans)):
+        values = ", ".join(f"CAST({quoted(column)} AS {kind})" for column in own)
+        long = df.selectExpr(*map(quoted, keys), f"posexplode(array({values})) AS (_at, value)")
+        parts.append(project(long, *keys, {name: f"{literal(own)}[_at]"}, "value"))
+    return reduce(DataFrame.union, parts)
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

@@ -1,7 +1,8 @@
 """The nearest-neighbour join.
 
 Both sides have a unique `id` and a `point` (an array of doubles). An id may be a flat struct, whose
-later fields carry values along, so that no join is needed to get them back.
+later fields carry values along, so that no join is needed to get them back. Candidates are read
+more than once, so they should come from a stored table.
 
 Candidates that fit the broadcast threshold are sent to every task. Beyond it, space is cut into
 cells of about equal population. Each query first meets the candidates of its own cell, which bounds
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from rankcast.functions.sql import aggregate_row, derive, literal, project
+from rankcast.functions.sql import aggregate, aggregate_row, derive, literal, project
 from rankcast.operators.cells import Cells, PointBlocks
 from rankcast.operators.tiles import (
     Matcher,
@@ -30,13 +31,14 @@ from rankcast.operators.tiles import (
     tile_rows,
 )
 from rankcast.operators.windows import top_rows
-from rankcast.runtime import broadcast_limit, concurrently, materialize, parallelism, spread
+from rankcast.runtime import broadcast_limit, map_concurrently, materialize, parallelism
 
 DEFAULT_DECIMALS = 12
 _SAMPLE_PER_CELL = 64
 # The sample that shapes the cells holds at most this many coordinates: 128 MB.
 _MAX_SAMPLE_VALUES = 2**24
 _MIN_CELL_ROWS = 2048
+_HARMLESS_COPIES = 128
 
 
 def fit_cells(points: DataFrame, axes: Sequence[int] | None = None) -> Cells | None:
@@ -101,6 +103,19 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return top_rows(matches, ["id"], ["distance", "neighbour"], count, "rank")
 
 
+def _without_heaps(candidates: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """The candidates with any large heap of identical points thinned, and a bound on their bytes.
+
+    Ties go to the smaller id, so only the first `count` copies of a point can be anyone's neighbour.
+    """
+    sized = project(candidates, {"site": "xxhash64(point)", "bytes": "8L * size(point) + octet_length(string(id))"})
+    heaps = aggregate(sized, ["site"], {"copies": "count(*)", "bytes": "sum(bytes)"})
+    found = aggregate_row(heaps, {"copies": "coalesce(max(copies), 0)", "bytes": "coalesce(sum(bytes), 0)"})
+    if found["copies"] > max(count, _HARMLESS_COPIES):
+        candidates = materialize(project(top_rows(candidates, ["point"], ["id"], count, "_copy"), "id", "point"))
+    return candidates, found["bytes"]
+
+
 def _matches(
     queries: DataFrame,
     candidates: DataFrame,
@@ -111,10 +126,9 @@ def _matches(
     tolerance: float = 0.0,
 ) -> DataFrame:
     """A few matches per query, among which its `count` nearest candidates are."""
-    spark = queries.sparkSession
-    # Ties go to the smaller id, so of any number of copies of a point only the first few can win.
-    candidates = materialize(project(top_rows(candidates, ["point"], ["id"], count, "_copy"), "id", "point"))
-    queries = project(queries, "id", "point", {"reach": literal(float(within))})
+    spark, reach = queries.sparkSession, {"reach": literal(float(within))}
+    candidates, size = _without_heaps(candidates, count)
+    sides = [project(side, "id", "point") for side in ([queries] if queries is candidates else [queries, candidates])]
     prepare = _nearest_matcher(count, decimals, complete_axes)
     schema = StructType(
         [
@@ -123,21 +137,15 @@ def _matches(
             StructField("distance", DoubleType()),
         ]
     )
-    size = aggregate_row(candidates, {"bytes": "coalesce(sum(8L * size(point) + octet_length(string(id))), 0)"})
-    if size["bytes"] <= max(0, broadcast_limit(spark)):
-        return match_by_broadcast(candidates, queries, prepare, schema)
+    if size <= max(0, broadcast_limit(spark)):
+        return match_by_broadcast(sides[-1], derive(sides[0], reach), prepare, schema)
 
-    cells, queries = concurrently(
-        spark, lambda: fit_cells(candidates, complete_axes), lambda: materialize(spread(queries))
-    )
-    residents, at_home = concurrently(
-        spark,
-        lambda: materialize(place_in_cells(candidates, cells).drop("home")),
-        lambda: materialize(place_in_cells(queries, cells).drop("home")),
-    )
+    cells = fit_cells(candidates, complete_axes)
+    placed = map_concurrently(spark, lambda side: materialize(place_in_cells(side, cells).drop("home")), sides)
+    at_home, residents = derive(placed[0], reach), placed[-1]
     nearby = materialize(_best(match_by_cell(residents, at_home, prepare, schema), count))
     bounds = project(nearby.where(f"rank = {count}"), "id", {"bound": "distance"})
-    bounded = project(queries.join(bounds, "id", "left"), "id", "point", {"reach": "coalesce(bound, reach)"})
+    bounded = project(at_home.join(bounds, "id", "left"), "id", "point", {"reach": "coalesce(bound, reach)"})
     travel = f"reach / {literal(1.0 + tolerance)} + {literal(10.0**-decimals)}"
     abroad = materialize(place_in_cells(bounded, cells, travel).where("cell != home").drop("home"))
     return nearby.drop("rank").unionByName(match_by_cell(residents, abroad, prepare, schema))

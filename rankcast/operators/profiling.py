@@ -10,11 +10,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from rankcast.functions.sql import aggregate, aggregate_row, derive, literal, project, quoted
+from rankcast.functions.sql import aggregate, aggregate_row, derive, literal, melt, numeric_columns, project, quoted
 from rankcast.operators.quantiles import aggregate_with_medians, quantiles
 from rankcast.operators.skew import attach
 from rankcast.operators.windows import number_rows
-from rankcast.runtime import materialize, spread
+from rankcast.runtime import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -32,7 +32,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
     The zero count is null for columns that are not numbers.
     """
-    numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+    numeric = numeric_columns(df)
     counted = _rows_of_aggregates(
         df,
         (
@@ -40,9 +40,9 @@ def null_profile(df: DataFrame) -> DataFrame:
                 "column_name": literal(name),
                 "row_count": "count(*)",
                 "null_count": f"count(*) - count({quoted(name)})",
-                "zero_count": f"count_if({quoted(name)} = 0)" if kind in numeric else "bigint(NULL)",
+                "zero_count": f"count_if({quoted(name)} = 0)" if name in numeric else "bigint(NULL)",
             }
-            for name, kind in df.dtypes
+            for name in df.columns
         ),
     )
     share = {"null_share": "try_divide(null_count, row_count)"}
@@ -70,8 +70,8 @@ def cardinality_profile(df: DataFrame) -> DataFrame:
     for name, kind in df.dtypes:
         by_type[kind][name] = f"nanvl({quoted(name)}, NULL)" if kind in ("float", "double") else quoted(name)
     counts = []
-    for values in by_type.values():
-        long = spread(project(df, values)).unpivot([], None, "column_name", "value")
+    for kind, values in by_type.items():
+        long = melt(project(df, values), [], list(values), "column_name", kind)
         counted = aggregate(long, ["column_name", "value"], {"rows": "count(*)"})
         counts.append(project(counted, "column_name", "rows", {"missing": "value IS NULL"}))
     return aggregate(
@@ -110,9 +110,7 @@ def approximate_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per value of each column, ranked within the column from the most frequent."""
-    long = project(df, {name: f"string({quoted(name)})" for name in columns}).unpivot(
-        [], None, "column_name", "column_value"
-    )
+    long = melt(df, [], columns, "column_name", "string").withColumnRenamed("value", "column_value")
     counted = aggregate(long, ["column_name", "column_value"], {"row_count": "count(*)"})
     return number_rows(counted, ["row_count DESC", "column_value"], "count_rank", keys=["column_name"])
 

@@ -75,7 +75,8 @@ def aggregate_with_medians(
     def in_memory(rows: DataFrame) -> DataFrame:
         lists = {name: f"sort_array(collect_list(nanvl(double({sql}), NULL)))" for name, sql in medians.items()}
         middle = "(get({0}, int((size({0}) - 1) / 2)) + get({0}, int(size({0}) / 2))) / 2"
-        grouped = aggregate(rows, keys, {**formulas, **lists})
+        # Lists do not shrink by partial aggregation, so the narrower raw rows are shuffled instead.
+        grouped = aggregate(rows.repartition(*map(quoted, keys)), keys, {**formulas, **lists})
         return derive(grouped, {name: middle.format(quoted(name)) for name in medians})
 
     def by_buckets(rows: DataFrame) -> DataFrame:

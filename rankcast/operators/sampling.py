@@ -118,7 +118,8 @@ def stratified_split(
 
     Identical rows are drawn separately; the added `copy` column numbers them from 1.
     """
-    numbered = materialize(over_groups(df, df.columns, {"copy": RowNumber([])}))
+    fingerprinted = derive(df, {"_content": random_long(df.columns, seed)})
+    numbered = materialize(over_groups(fingerprinted, ["_content"], {"copy": RowNumber(df.columns)}).drop("_content"))
     split = exact_split(
         numbered,
         numbered.columns,

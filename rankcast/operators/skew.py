@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.sql import aggregate, derive, listed, project
-from rankcast.runtime import broadcast_limit, checkpoint, estimated_bytes, materialize, max_group_rows
+from rankcast.runtime import broadcast_limit, estimated_bytes, materialize, max_group_rows
 
 # The most hot keys that are listed, which bounds the size of their broadcast.
 MAX_LISTED_KEYS = 10_000
@@ -23,8 +23,9 @@ def _hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """The heaviest hot keys, as a `_key` struct with its `_rows`, and how many are listed."""
     sizes = aggregate(df, keys, {"_rows": "count(*)"}).where(f"_rows > {max_group_rows(df.sparkSession)}")
     heaviest = sizes.orderBy(F.desc("_rows")).limit(MAX_LISTED_KEYS)
-    hot = checkpoint(project(heaviest, {"_key": f"struct({listed(keys)})"}, "_rows"))
-    return hot, len(project(hot, "_rows").collect())
+    hot = project(heaviest, {"_key": f"struct({listed(keys)})"}, "_rows")
+    found = hot.toArrow()
+    return df.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else hot, found.num_rows
 
 
 def by_group_size(

@@ -12,11 +12,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankcast.functions.sql import aggregate, project, small_table
+from rankcast.functions.sql import aggregate, derive, project, small_table
 from rankcast.runtime import map_concurrently, max_group_rows, parallelism
 
 Matcher = Callable[[pa.Table], pa.Table]
@@ -24,6 +24,7 @@ MatcherFactory = Callable[[pa.Table], Matcher]
 
 _MAX_TILE_ROWS = 65_536
 _MIN_VISITORS = 1024
+_MAX_TASKS_PER_CORE = 100
 
 
 def tile_rows(spark: SparkSession) -> int:
@@ -58,8 +59,7 @@ def match_by_broadcast(
                 matcher = matcher or prepare(shared.value)
                 yield from matcher(pa.Table.from_batches([batch])).to_batches()
 
-    tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")) // 25)
-    return visitors.repartition(tasks, "id").mapInArrow(match, schema)
+    return visitors.repartition(parallelism(spark), "id").mapInArrow(match, schema)
 
 
 def match_by_cell(
@@ -74,23 +74,23 @@ def match_by_cell(
     living, visiting = map_concurrently(
         spark, lambda side: dict(aggregate(side, ["cell"], {"rows": "count(*)"}).collect()), (residents, visitors)
     )
-    batch = min(limit, max(_MIN_VISITORS, sum(visiting.values()) // parallelism(spark)))
-    shapes = [
-        (cell, math.ceil(living[cell] / limit), math.ceil(visiting[cell] / batch))
-        for cell in living.keys() & visiting.keys()
-    ]
-    layout = F.broadcast(small_table(spark, shapes, "cell int, _parts int, _batches int"))
-    tasks = max(1, min(2 * sum(parts * batches for _, parts, batches in shapes), 100 * parallelism(spark)))
-    tile = ["cell", "_part", "_batch"]
-
-    def tiled(side: DataFrame, salt: str, salts: str, copy: str, copies: str):
-        # The aliases make new columns, so the two sides may come from one table.
-        placed = project(
-            side.join(layout, "cell"),
-            {name: name for name in side.columns},
-            {salt: f"int(pmod(xxhash64(id), {salts}))", copy: f"explode(sequence(0, {copies} - 1))"},
+    batch = min(limit, max(_MIN_VISITORS, math.ceil(sum(visiting.values()) / parallelism(spark))))
+    shapes, tiles = [], 0
+    for cell in sorted(living.keys() & visiting.keys()):
+        parts, batches = math.ceil(living[cell] / limit), math.ceil(visiting[cell] / batch)
+        shapes.append((cell, tiles, parts, batches))
+        tiles += parts * batches
+    layout = F.broadcast(small_table(spark, shapes, "cell int, _first bigint, _parts int, _batches int"))
+    tasks = max(1, min(tiles, _MAX_TASKS_PER_CORE * parallelism(spark)))
+
+    def tiled(side: DataFrame, salt: str, salts: str, copy: str, copies: str) -> GroupedData:
+        salted = derive(
+            side.join(layout, "cell"), {salt: f"pmod(xxhash64(id), {salts})", copy: f"explode(sequence(0L, {copies} - 1))"}
         )
-        return placed.repartition(tasks, *tile).groupBy(*tile)
+        tile = "(_first + _part * _batches + _batch)"
+        # The aliases make new columns, so the two sides may come from one table.
+        placed = project(salted, {name: name for name in side.columns}, {"_task": f"int({tile} % {tasks})", "_tile": tile})
+        return placed.repartitionById(tasks, "_task").groupBy("_task", "_tile")
 
     def match(held: pa.Table, arrived: pa.Table) -> pa.Table:
         return prepare(held)(arrived) if held.num_rows and arrived.num_rows else pa.table({})

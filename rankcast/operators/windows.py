@@ -58,7 +58,7 @@ class RowNumber:
     order: Sequence[str]
 
     def windowed(self, keys: Sequence[str]) -> str:
-        return f"bigint(row_number() {over(keys, self.order or keys[:1])})"
+        return f"bigint(row_number() {over(keys, self.order)})"
 
     def sliced(self, df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         before = _running_total(df, keys, [*self.order, "_row"], "1", name)

@@ -23,7 +23,7 @@ from rankcast.operators.profiling import null_profile
 from rankcast.operators.skew import flag_members
 from rankcast.operators.statistics import outlier_groups
 from rankcast.plans.hotels.columns import AFFINITY, HISTORY_FLAG, PAIR, VISITOR_HISTORY, WELL_FILLED_COLUMNS
-from rankcast.runtime import concurrently, map_concurrently, materialize, spread
+from rankcast.runtime import concurrently, map_concurrently, materialize
 from rankcast.sources.outputs import Outputs
 from rankcast.sources.tables import (
     OPTIONAL_IMPRESSION_COLUMNS,
@@ -150,7 +150,7 @@ def first_clean_impressions(spark: SparkSession, data_dir: str, output_dir: str
     profile = materialize(pool_sides(*map(null_profile, sides.values())))
     sparse = profile.where(f"side = 'train' AND null_share >= {literal(MAX_NULL_SHARE)} AND column_name != '{AFFINITY}'")
     dropped = [row["column_name"] for row in sparse.collect()]
-    map_concurrently(spark, lambda side: outputs.table(f"{side}_impressions", spread(sides[side].drop(*dropped))), SIDES)
+    map_concurrently(spark, lambda side: outputs.table(f"{side}_impressions", sides[side].drop(*dropped)), SIDES)
     kept = f"NOT array_contains(CAST({literal(dropped)} AS array<string>), column_name)"
     return project(profile, "side", "column_name", "row_count", "null_count", "null_share", "zero_count", {"kept": kept})
 

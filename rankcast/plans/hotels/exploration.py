@@ -8,7 +8,7 @@ from rankcast.functions.sql import aggregate, derive, literal, melt, project
 from rankcast.operators import profiling
 from rankcast.operators.windows import number_rows
 from rankcast.plans.hotels.columns import AFFINITY, MEASURES, NUMERIC_COLUMNS, PAIR, TRIP_AND_PARTY
-from rankcast.runtime import materialize, spread
+from rankcast.runtime import materialize
 from rankcast.sources.tables import SIDES, pool_sides, read_impressions
 
 _OUTCOME_SUMS = {"click_count": "sum(click_bool)", "booking_count": "sum(booking_bool)"}
@@ -98,8 +98,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, mean, deviation, extremes and exact quartiles of every numeric measure."""
-    rows = spread(project(read_impressions(spark, data_dir), *NUMERIC_COLUMNS))
-    return profiling.describe(melt(rows, [], NUMERIC_COLUMNS, "column_name"), "column_name", "value_count")
+    values = melt(read_impressions(spark, data_dir), [], NUMERIC_COLUMNS, "column_name")
+    return profiling.describe(values, "column_name", "value_count")
 
 
 def _degrees(spark: SparkSession, data_dir: str) -> DataFrame:

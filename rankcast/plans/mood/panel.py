@@ -10,7 +10,7 @@ from rankcast.operators.panels import align_to_calendar, pivot_means, present_co
 from rankcast.operators.profiling import sparse_columns
 from rankcast.runtime import materialize, spread
 from rankcast.sources import files
-from rankcast.sources.entity_files import parse_daily_files, read_whole_files, write_per_entity
+from rankcast.sources.entity_files import parse_daily_files, read_per_entity, read_whole_files, write_per_entity
 from rankcast.sources.outputs import Outputs
 from rankcast.sources.tables import read_table
 
@@ -56,6 +56,7 @@ EVENTS = (
 STATES = ("activity", "feel_energy", "feel_pleasure", "mood", "screen")
 MODEL_VARIABLES = tuple(sorted((*EVENTS, *STATES)))
 
+PER_PERSON = "per_person"
 PERSON_FILE_NAME = r"(?s)out_(.*)\.csv"
 
 
@@ -74,8 +75,11 @@ def read_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated lines of all files named `out_<person>.csv`, as a panel that may repeat a day.
 
     The files are read from the folder `person_files`, or else from the table of that name, which
-    holds a file per row.
+    holds a file per row. The output folder of `build_daily_panel` can be read as well.
     """
+    if files.exists(spark, f"{data_dir}/{PER_PERSON}"):
+        columns = {PERSON: "string", DATE: "date", **dict.fromkeys(VARIABLES.values(), "double")}
+        return read_per_entity(spark, f"{data_dir}/{PER_PERSON}", columns)
     folder = f"{data_dir}/person_files"
     texts = read_whole_files(spark, folder) if files.exists(spark, folder) else read_table(spark, data_dir, "person_files")
     return parse_daily_files(spread(texts), PERSON_FILE_NAME, PERSON, ("time", DATE), VARIABLES)
@@ -96,7 +100,7 @@ def build_daily_panel(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write each person's daily means for every date in the log: combined, and as a CSV file per person."""
     outputs, log = Outputs(spark, output_dir), dated_log(spark, data_dir)
     panel = outputs.table("daily_panel", align_to_calendar(daily_means(log), log, PERSON, DATE))
-    write_per_entity(panel, outputs.path("per_person"), PERSON, [DATE])
+    write_per_entity(panel, outputs.path(PER_PERSON), PERSON, [DATE])
     return panel
 
 

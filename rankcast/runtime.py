@@ -23,6 +23,7 @@ MAX_CONCURRENT_ACTIONS = 16
 
 _SPLIT_BYTES = 128 * 2**20
 _SCRATCH_NAME = f"rankcast-{uuid.uuid4().hex}"
+_own_scratch_folders: set[str] = set()
 _stored_frames: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -52,10 +53,15 @@ def partitions_for(spark: SparkSession, rows: int, fewest_rows: int) -> int:
     return max(2, busy, math.ceil(rows / DEFAULT_MAX_GROUP_ROWS))
 
 
+def spare_capacity(df: DataFrame) -> int:
+    """How many scans of a frame the cluster could run side by side; 1 for any large input."""
+    cores, splits = parallelism(df.sparkSession), estimated_bytes(df) // _SPLIT_BYTES + 1
+    return 1 if splits >= cores else max(1, cores // max(splits, len(df.inputFiles())))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartition an input that has too few splits to occupy every core; leave others alone."""
-    cores = parallelism(df.sparkSession)
-    return df.repartition(cores, *keys) if estimated_bytes(df) < cores * _SPLIT_BYTES else df
+    """Repartition an input that has too few splits to occupy the cluster; leave others alone."""
+    return df.repartition(parallelism(df.sparkSession), *keys) if spare_capacity(df) > 1 else df
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,12 +77,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in shared scratch space."""
-    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
+    _own_scratch_folders.add(folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Delete the scratch folder that this process made. Frames that read from it stop working."""
-    files.remove(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+    while _own_scratch_folders:
+        system, folder = files.locate(spark, _own_scratch_folders.pop())
+        system.delete(folder, True)
 
 
 def store(df: DataFrame, path: str, folders_by: str | None = None) -> DataFrame:

@@ -99,16 +99,21 @@ def parse_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
     return project(judged, *lines.columns, "status", kept)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read CSV files that have a header, without the unnamed row index that exports often carry.
 
     `columns` maps the wanted names to SQL types; without it, all are kept and types are inferred.
-    NaN becomes null.
+    `aliases` renames header fields first. Empty, NULL and NaN become null, and so does NA in a
+    column that is declared as a number.
     """
     rows = spark.read.csv(path, header=True, inferSchema=columns is None, escape='"', nullValue="NULL")
+    rows = rows.withColumnsRenamed(dict(aliases or {}))
     if columns is None:
         rows = rows.drop("_c0", *(name for name in rows.columns if name.startswith("Unnamed: ")))
     else:
-        rows = project(rows, {name: f"CAST({quoted(name)} AS {kind})" for name, kind in columns.items()})
+        cast = "CAST(nullif({}, 'NA') AS {})"
+        rows = project(rows, *(name if kind == "string" else {name: cast.format(quoted(name), kind)} for name, kind in columns.items()))
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     return derive(rows, {name: f"nanvl({quoted(name)}, NULL)" for name in doubles})

@@ -9,20 +9,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves a path, and the path as it takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -30,16 +31,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def total_bytes(spark: SparkSession, path: str) -> int | None:
     """The size of a file, or of everything under a folder; None if it does not exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength() if system.exists(location) else None
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON file. It gets its name only once it is complete."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(json.dumps(content, indent=2).encode()))
@@ -51,15 +52,9 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file that `write_json` wrote."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
-
-
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a folder. Only for scratch space that this process made."""
-    system, location = _locate(spark, folder)
-    system.delete(location, True)

@@ -1,7 +1,8 @@
 """The input tables and their declared schemas.
 
-A data folder holds one Parquet table per name, as `<name>.parquet`. Declaring the schemas spares a
-footer-reading job and keeps training and scoring columns alike.
+A data folder holds each table as `<name>.parquet` or, failing that, as `<name>.csv`; either may be a
+file or a folder. Declaring the schemas spares a job that infers them, and keeps training and scoring
+columns alike.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.functions.sql import derive, literal, quoted
+from rankcast.sources import files
+from rankcast.sources.csv_lines import read_csv
 
 COMPETITORS = range(1, 9)
 
@@ -80,6 +83,15 @@ TABLES: dict[str, dict[str, str]] = {
     "person_files": {"file_name": "string", "file_text": "string"},
 }
 SIDES = ("train", "score")
+# Header fields of raw CSV exports that have another name here. `_c0` is the unnamed row index.
+_EXPORTED_NAMES = {
+    "position": "display_position",
+    "_c0": "row_no",
+    "id": "person_id",
+    "time": "logged_at",
+    "variable": "variable_name",
+    "value": "reading",
+}
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -89,7 +101,10 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of `TABLES`."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    parquet, csv = (f"{data_dir}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+    if not files.exists(spark, parquet) and files.exists(spark, csv):
+        return read_csv(spark, csv, TABLES[name], _EXPORTED_NAMES)
+    return spark.read.schema(ddl(TABLES[name])).parquet(parquet)
 
 
 def read_impressions(spark: SparkSession, data_dir: str, side: str = "train") -> DataFrame:

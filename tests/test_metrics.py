@@ -1,11 +1,12 @@
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from rankcast.functions.sql import aggregate_row, project
 from rankcast.models import objectives
-from rankcast.models.objectives import LambdaRank, Multinomial, with_training_lists
+from rankcast.models.objectives import LambdaRank, Multinomial
 from rankcast.operators.metrics import list_quality, ndcg, regression_errors
 from tests.helpers import to_pandas
 
@@ -38,33 +39,42 @@ def test_regression_errors(spark):
     assert aggregate_row(rows, regression_errors("flat", "guess"))["r2"] is None
 
 
-def test_lambda_gradients_weigh_each_pair_by_the_ndcg_of_swapping_it(spark):
-    labels, scores = np.array([0, 2, 0, 1, 1, 0]), np.array([1.5, 0.7, 0.1, 0.0, -0.4, -2.0])
+def swap_derivatives(labels, scores):
+    """Gradient and curvature of rows in ranked order, by swapping every pair."""
 
     def dcg(ranked):
-        return ((2.0**ranked - 1) / np.log2(np.arange(len(ranked)) + 2)).sum()
+        return ((2.0**ranked - 1) / np.log2(np.arange(len(ranked)) + 2))[: objectives.TRAINING_DEPTH].sum()
 
-    gradient, curvature = np.zeros((2, len(labels)))
+    derivatives = np.zeros((len(labels), 2))
     for better, worse in itertools.permutations(range(len(labels)), 2):
         if labels[better] > labels[worse]:
             swapped = labels.copy()
             swapped[[better, worse]] = labels[[worse, better]]
             change = abs(dcg(swapped) - dcg(labels)) / dcg(np.sort(labels)[::-1])
             wrong = 1 / (1 + np.exp(scores[better] - scores[worse]))
-            gradient[[better, worse]] += wrong * change * np.array([1, -1])
-            curvature[[better, worse]] += wrong * (1 - wrong) * change
-
-    records = [(0, *row) for row in zip(range(6), labels.tolist(), scores.tolist())] + [(1, 0, 0, 0.3), (1, 1, 0, 0.1)]
-    rows = with_training_lists(spark.createDataFrame(records, "g int, item int, label int, raw_0 double"), "g", "item")
-    found = to_pandas(LambdaRank("g", "item", "label").derivatives(rows)).sort_values(["g", "item"])
-    np.testing.assert_allclose(found.gradient_0, [*gradient, 0, 0])
-    np.testing.assert_allclose(found.curvature_0, [*curvature, 0, 0])
-
-
-def test_a_huge_group_trains_as_many_short_lists(spark):
-    rows = spark.range(1000).selectExpr("IF(id < 30, 1, 0) AS g", "id % 2 AS item")
-    sizes = to_pandas(with_training_lists(rows, "g", "item")).groupby(["g", "list"]).size()
-    assert sizes.sum() == 1000 and sizes.max() <= objectives.MAX_LIST_ROWS and sizes[1].tolist() == [30]
+            derivatives[[better, worse]] += wrong * change * np.array([[1, 1 - wrong], [-1, 1 - wrong]])
+    return derivatives
+
+
+@pytest.mark.parametrize("sizes", [(1, 2, 6, 45), (6, 45, 200, 300)])
+def test_lambda_gradients_weigh_each_pair_by_the_ndcg_of_swapping_it(spark, sizes):
+    random = np.random.default_rng(10)
+    groups = np.repeat(sizes, sizes)
+    labels = random.choice([0, 1, 2], len(groups), p=[0.7, 0.2, 0.1]) * (groups != 2)
+    frame = pd.DataFrame({"g": groups, "item": 0, "label": labels, "raw_0": random.normal(size=len(groups))})
+    objective, rows = LambdaRank.prepare(spark.createDataFrame(frame), "g", "item", "label", tasks=4)
+    found = to_pandas(objective.derivatives(rows)).sort_values("raw_0", ascending=False)
+    assert len(found) == len(frame)
+    for _, own in found.groupby("g"):
+        expected = swap_derivatives(own.label.to_numpy(), own.raw_0.to_numpy())
+        np.testing.assert_allclose(own[["gradient_0", "curvature_0"]], expected, atol=1e-12)
+
+
+def test_a_huge_group_of_identical_rows_is_spread_over_the_tasks(spark):
+    rows = spark.range(1000).selectExpr("int(id < 30) AS g", "0 AS item", "0 AS label")
+    _, placed = LambdaRank.prepare(rows, "g", "item", "label", tasks=4)
+    sizes = to_pandas(placed.selectExpr("g", "spark_partition_id() AS task")).groupby(["g", "task"]).size()
+    assert sizes[0].max() < 300 and sizes[1].tolist() == [30]
 
 
 def test_the_class_model_starts_at_the_class_shares(spark):

@@ -10,7 +10,6 @@ from rankcast.plans.hotels.baselines import popularity_ranking
 from rankcast.plans.ingest import IMPRESSION_FORMAT, SENSOR_FORMAT, ingest_sensor_csv
 from rankcast.plans.mood.panel import build_daily_panel, read_person_files
 from rankcast.sources.csv_lines import parse_lines, read_csv
-from rankcast.sources.entity_files import read_per_entity
 from rankcast.sources.tables import IMPRESSION_COLUMNS, read_impressions
 from tests.helpers import assert_same_rows, read_ranked_list, read_table, settings, to_pandas
 
@@ -108,13 +107,20 @@ def test_person_files_are_read_from_a_folder_by_their_own_headers(spark, tmp_pat
 def test_the_panel_survives_a_trip_through_one_file_per_person(spark, awkward, outputs):
     panel = build_daily_panel(spark, awkward, outputs.folder)
     assert len(list(Path(outputs.path("per_person")).glob("*/*.csv"))) == panel.select("person_id").distinct().count()
-    assert_same_rows(read_per_entity(spark, outputs.path("per_person"), dict(panel.dtypes)).toArrow(), panel.toArrow())
+    assert_same_rows(read_person_files(spark, outputs.folder).toArrow(), panel.toArrow())
 
 
 def test_impressions_survive_a_trip_through_csv(spark, awkward, outputs):
     rows = read_impressions(spark, awkward)
-    outputs.csv("rows", rows)
-    assert_same_rows(read_csv(spark, outputs.path("rows"), IMPRESSION_COLUMNS).toArrow(), rows.toArrow())
+    outputs.csv("train_impressions.csv", rows.withColumnRenamed("display_position", "position"))
+    assert_same_rows(read_impressions(spark, outputs.folder).toArrow(), rows.toArrow())
+
+
+def test_a_raw_sensor_export_serves_as_the_log(spark, tmp_path):
+    lines = ['"","id","time","variable","value"', '"1","NA",2025-03-09 02:30:00.250,"mood",7', '"2","NA",2025-03-09 09:00:00,"mood",NA']
+    (tmp_path / "sensor_log.csv").write_text("\n".join(lines))
+    (day,) = build_daily_panel(spark, str(tmp_path)).collect()
+    assert (day.person_id, day.log_date, day.mood) == ("NA", dt.date(2025, 3, 9), 7.0)
 
 
 def test_leaked_row_indexes_are_dropped_and_types_inferred(spark, tmp_path):
