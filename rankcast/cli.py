@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.models.rankers import RANKERS
-from rankcast.plans.catalog import all_jobs, writes_outputs
 from rankcast.plans.hotels.workflow import STAGES, run_workflow, workflow_summary
+from rankcast.plans.registry import all_jobs, writes_outputs
 from rankcast.runtime import release_scratch
 from rankcast.session import build_session
 from rankcast.sources.outputs import Outputs

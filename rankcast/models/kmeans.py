@@ -34,6 +34,7 @@ def fit_centres(points: DataFrame, max_clusters: int, max_passes: int = 20, seed
 
 def assign_clusters(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Each `id` with its nearest `centre`, its `distance` to it, the `cluster_id` and the `cluster_size`."""
-    nearest = materialize(project(nearest_neighbours(points, centres, 1), "id", {"cluster_id": "neighbour"}, "distance"))
+    found = nearest_neighbours(points, centres, 1)
+    nearest = materialize(project(found, "id", {"cluster_id": "neighbour"}, "distance"))
     sized = attach(nearest, aggregate(nearest, ["cluster_id"], {"cluster_size": "count(*)"}), ["cluster_id"])
     return attach(sized, project(centres, {"cluster_id": "id", "centre": "point"}), ["cluster_id"])

@@ -1,4 +1,4 @@
-"""Connected components by alternating star contractions (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from rankcast.operators.skew import attach
 from rankcast.runtime import materialize
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by stars with the same connectivity."""
     for batch in filter(len, batches):
         nodes, ends = np.unique([batch["high"].to_numpy(), batch["low"].to_numpy()], return_inverse=True)
@@ -24,7 +24,7 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _tidy(edges: DataFrame) -> DataFrame:
     distinct = edges.where("high != low").distinct()
-    return materialize(distinct.mapInArrow(_contract_batches, "high bigint, low bigint"))
+    return materialize(distinct.mapInArrow(_collapse_batches, "high bigint, low bigint"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -151,7 +151,8 @@ def fill_from_neighbours(
     def donated(names: list[str]) -> DataFrame:
         lacking = f"{quoted(names[0])} IS NULL"
         takers = project(df.where(lacking), {"id": quoted(key), "point": scaler.point()})
-        donors = project(df.where(f"NOT {lacking}"), {"id": f"struct({listed([key, *names])})", "point": scaler.point()})
+        offer = {"id": f"struct({listed([key, *names])})", "point": scaler.point()}
+        donors = project(df.where(f"NOT {lacking}"), offer)
         nearest = nearest_neighbours(takers, donors, count, complete_axes=complete)
         means = {f"_fill_{name}": f"avg(neighbour.{quoted(name)})" for name in names}
         return aggregate(nearest, ["id"], means).withColumnRenamed("id", key)

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankcast.functions.sql import aggregate, derive, listed, literal, over, project, quoted
 
@@ -23,8 +22,8 @@ def pivot_means(
     Null and NaN values and other variables are skipped, so a key needs a usable value to get a row.
     """
     name, reading = quoted(variable), quoted(value)
-    known = ", ".join(map(literal, columns))
-    usable = events.where(f"{name} IN ({known}) AND {reading} IS NOT NULL AND NOT isnan({reading})")
+    wanted = ", ".join(map(literal, columns))
+    usable = events.where(f"{name} IN ({wanted}) AND {reading} IS NOT NULL AND NOT isnan({reading})")
     means = {column: f"avg(IF({name} = {literal(known)}, {reading}, NULL))" for known, column in columns.items()}
     return aggregate(usable, keys, means)
 

@@ -87,10 +87,10 @@ def cardinality_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def approximate_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
+def approximate_cardinality(df: DataFrame, precision: int = 16) -> DataFrame:
     """Per column: its present values and a HyperLogLog estimate of its distinct ones, null included.
 
-    One scan keeps 2^`precision` registers per column; the default errs by about 0.8 percent.
+    One scan keeps 2^`precision` registers per column; the default errs by about 0.4 percent.
     """
     sketched = _rows_of_aggregates(
         df,

@@ -85,11 +85,13 @@ def match_by_cell(
 
     def tiled(side: DataFrame, salt: str, salts: str, copy: str, copies: str) -> GroupedData:
         salted = derive(
-            side.join(layout, "cell"), {salt: f"pmod(xxhash64(id), {salts})", copy: f"explode(sequence(0L, {copies} - 1))"}
+            side.join(layout, "cell"),
+            {salt: f"pmod(xxhash64(id), {salts})", copy: f"explode(sequence(0L, {copies} - 1))"},
         )
         tile = "(_first + _part * _batches + _batch)"
         # The aliases make new columns, so the two sides may come from one table.
-        placed = project(salted, {name: name for name in side.columns}, {"_task": f"int({tile} % {tasks})", "_tile": tile})
+        fresh = {name: name for name in side.columns}
+        placed = project(salted, fresh, {"_task": f"int({tile} % {tasks})", "_tile": tile})
         return placed.repartitionById(tasks, "_task").groupBy("_task", "_tile")
 
     def match(held: pa.Table, arrived: pa.Table) -> pa.Table:

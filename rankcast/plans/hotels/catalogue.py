@@ -119,14 +119,16 @@ def out_of_fold_hotel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = derive(read_impressions(spark, data_dir), {"fold": f"int(pmod(srch_id, {FOLDS}))"})
     totals = ("other_rows", "other_clicks", "other_bookings")
-    pairs = attach(project(rows, *PAIR, "fold").distinct(), other_fold_outcomes(rows), ["prop_id", "fold"], sized_by=rows)
+    shown = project(rows, *PAIR, "fold").distinct()
+    pairs = attach(shown, other_fold_outcomes(rows), ["prop_id", "fold"], sized_by=rows)
     return derive(project(pairs, *PAIR, "fold", zero_filled(totals)), outcome_rates(*totals))
 
 
 def impute_hotels_by_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each hotel's missing position and affinity values from the five most similar hotels that have them."""
-    statistics = derive(hotel_statistics(read_pooled_impressions(spark, data_dir)), {"observed": present_count(BORROWED)})
-    filled = fill_from_neighbours(project(statistics, "prop_id", *SIMILARITY, "observed"), "prop_id", SIMILARITY, BORROWED)
+    statistics = hotel_statistics(read_pooled_impressions(spark, data_dir))
+    hotels = project(statistics, "prop_id", *SIMILARITY, {"observed": present_count(BORROWED)})
+    filled = fill_from_neighbours(hotels, "prop_id", SIMILARITY, BORROWED)
     return project(filled, "prop_id", *BORROWED, {"filled_values": f"{present_count(BORROWED)} - observed"})
 
 

@@ -12,13 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.functions.sql import derive, literal, project, quoted
-from rankcast.operators.imputation import (
-    GroupMeanFill,
-    RegressionFill,
-    fill_zero,
-    fit_regression_chain,
-    learn_fills,
-)
+from rankcast.operators.imputation import GroupMeanFill, RegressionFill, fill_zero, fit_regression_chain, learn_fills
 from rankcast.operators.profiling import null_profile
 from rankcast.operators.skew import flag_members
 from rankcast.operators.statistics import outlier_groups
@@ -148,11 +142,13 @@ def first_clean_impressions(spark: SparkSession, data_dir: str, output_dir: str
         for side in SIDES
     }
     profile = materialize(pool_sides(*map(null_profile, sides.values())))
-    sparse = profile.where(f"side = 'train' AND null_share >= {literal(MAX_NULL_SHARE)} AND column_name != '{AFFINITY}'")
+    candidates = profile.where(f"side = 'train' AND column_name != {literal(AFFINITY)}")
+    sparse = candidates.where(f"null_share >= {literal(MAX_NULL_SHARE)}")
     dropped = [row["column_name"] for row in sparse.collect()]
     map_concurrently(spark, lambda side: outputs.table(f"{side}_impressions", sides[side].drop(*dropped)), SIDES)
     kept = f"NOT array_contains(CAST({literal(dropped)} AS array<string>), column_name)"
-    return project(profile, "side", "column_name", "row_count", "null_count", "null_share", "zero_count", {"kept": kept})
+    counts = ("row_count", "null_count", "null_share", "zero_count")
+    return project(profile, "side", "column_name", *counts, {"kept": kept})
 
 
 def price_outlier_countries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -176,7 +172,8 @@ def impute_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing distances with the mean from the same visitor country to the same hotel country."""
     rows = derive(read_pooled_impressions(spark, data_dir), {"was_missing": f"{DISTANCE} IS NULL"})
     filled = GroupMeanFill.fit(rows, COUNTRY_PAIR, DISTANCE).transform(rows)
-    return project(filled, "side", *PAIR, *COUNTRY_PAIR, DISTANCE, {"was_filled": f"was_missing AND {DISTANCE} IS NOT NULL"})
+    got_value = {"was_filled": f"was_missing AND {DISTANCE} IS NOT NULL"}
+    return project(filled, "side", *PAIR, *COUNTRY_PAIR, DISTANCE, got_value)
 
 
 def impute_scores_by_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def hotel_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the impressions to one row per search: its trip, party and outcomes, also on log scales."""
     largest = {name: f"max({name})" for name in TRIP_AND_PARTY}
-    searches = aggregate(read_impressions(spark, data_dir), ["srch_id"], {"row_count": "count(*)", **_OUTCOME_SUMS, **largest})
+    totals = {"row_count": "count(*)", **_OUTCOME_SUMS, **largest}
+    searches = aggregate(read_impressions(spark, data_dir), ["srch_id"], totals)
     logs = {f"log_{name}": f"ln({name})" for name in (*TRIP_AND_PARTY[:3], "click_count")}
     return derive(searches, {**logs, "log_srch_children_count": "ln(srch_children_count + 1L)"})
 

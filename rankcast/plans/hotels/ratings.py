@@ -29,7 +29,8 @@ def segment_ratings(rows: DataFrame) -> DataFrame:
     Click counts are scaled over the whole table to run from 0 to 5, and 0 becomes -1. `log_rating`
     is an alternative in which a booking weighs four more clicks.
     """
-    counts = materialize(aggregate(rows, RATED, {"click_count": "sum(click_bool)", "booking_count": "sum(booking_bool)"}))
+    sums = {"click_count": "sum(click_bool)", "booking_count": "sum(booking_bool)"}
+    counts = materialize(aggregate(rows, RATED, sums))
     scaled = Scaler.min_max(counts, ["click_count"], 0.0, TOP_RATING).scaled("click_count")
     ratings = {
         "log_rating": "ln(4 * booking_count + click_count + 1)",
@@ -53,7 +54,8 @@ def predict_ratings(ratings: DataFrame, outputs: Outputs) -> DataFrame:
         lambda: model.save(saved),
     )
     reloaded = BiasedFactorization.load(saved).transform(predicted, "again")
-    errors = {**regression_errors("rating", "predicted_rating"), "positive_predictions": "count_if(predicted_rating > 0)"}
+    errors = regression_errors("rating", "predicted_rating")
+    errors["positive_predictions"] = "count_if(predicted_rating > 0)"
     report, faithful = concurrently(
         outputs.spark,
         lambda: aggregate_row(predicted.where("split = 'test'"), errors),

@@ -61,7 +61,8 @@ def hotel_density_clusters(spark: SparkSession, data_dir: str, output_dir: str |
 
 def segment_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find dense groups of searches by nights, rooms, adults and children; unusual ones get cluster -1."""
-    profiles = project(search_profiles(spark, data_dir), "srch_id", zero_filled(f"log_{name}" for name in TRIP_AND_PARTY))
+    coordinates = zero_filled(f"log_{name}" for name in TRIP_AND_PARTY)
+    profiles = project(search_profiles(spark, data_dir), "srch_id", coordinates)
     return _dense_groups(standardized_points(profiles), "srch_id", Outputs(spark, output_dir))
 
 
@@ -93,7 +94,8 @@ def segment_hotels(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not points.where("exists(point, value -> value IS NULL OR isnan(value))").isEmpty():
         raise ValueError("the hotel table has values that cannot be scaled")
     noise = density_noise(points, DENSE_GROUP_SIZE)
-    typical = standardized_points(hotels.join(project(noise.where("NOT is_noise"), {"prop_id": "id"}), "prop_id", "semi"), outputs)
+    in_dense_groups = project(noise.where("NOT is_noise"), {"prop_id": "id"})
+    typical = standardized_points(hotels.join(in_dense_groups, "prop_id", "semi"), outputs)
     members = assign_clusters(typical, outputs.table("centres", fit_centres(typical, MAX_SEGMENTS)))
     named = {"prop_id": "id", "is_noise": "is_noise", "segment": "cluster_id", "segment_size": "cluster_size"}
     segments = outputs.table("segments", project(noise.join(members, "id", "left"), named))

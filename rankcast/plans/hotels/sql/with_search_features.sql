@@ -18,7 +18,8 @@ SELECT
         AS prop_review_score_rela_diff,
     CASE WHEN price_usd IS NOT NULL THEN dense_rank() OVER (peers ORDER BY price_usd DESC) END::INT
         AS price_usd_rank,
-    CASE WHEN prop_location_score2 IS NOT NULL THEN dense_rank() OVER (peers ORDER BY prop_location_score2 DESC) END::INT
+    CASE WHEN prop_location_score2 IS NOT NULL
+        THEN dense_rank() OVER (peers ORDER BY prop_location_score2 DESC) END::INT
         AS prop_location_score2_rank
 FROM results
 WINDOW peers AS (PARTITION BY side, srch_id)

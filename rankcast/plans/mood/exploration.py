@@ -25,7 +25,8 @@ def sensor_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_nullity_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of variables, count the person-days that have only one: few means missing together."""
     distances = nullity_distance(daily_means(dated_log(spark, data_dir)), VARIABLES)
-    return project(distances, {"variable_a": "name_a", "variable_b": "name_b", "differing_days": "differing_rows"}, "distance")
+    renamed = {"variable_a": "name_a", "variable_b": "name_b", "differing_days": "differing_rows"}
+    return project(distances, renamed, "distance")
 
 
 JOBS = (profile_sensor_log, sensor_value_counts, panel_nullity_distance)

@@ -81,7 +81,10 @@ def read_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = {PERSON: "string", DATE: "date", **dict.fromkeys(VARIABLES.values(), "double")}
         return read_per_entity(spark, f"{data_dir}/{PER_PERSON}", columns)
     folder = f"{data_dir}/person_files"
-    texts = read_whole_files(spark, folder) if files.exists(spark, folder) else read_table(spark, data_dir, "person_files")
+    if files.exists(spark, folder):
+        texts = read_whole_files(spark, folder)
+    else:
+        texts = read_table(spark, data_dir, "person_files")
     return parse_daily_files(spread(texts), PERSON_FILE_NAME, PERSON, ("time", DATE), VARIABLES)
 
 

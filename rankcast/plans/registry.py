@@ -25,8 +25,12 @@ _SQL_FOLDERS = ("plans/sql", "plans/hotels/sql", "plans/mood/sql", "streaming/sq
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: what the job modules list in `JOBS`."""
-    names = [found.name for package in _PACKAGES for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")]
-    return {job.__name__: job for name in names for job in getattr(importlib.import_module(name), "JOBS", ())}
+    modules = [
+        importlib.import_module(found.name)
+        for package in _PACKAGES
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 
 
 def writes_outputs(job: Callable[..., DataFrame]) -> bool:

@@ -14,7 +14,7 @@ WITH layout(place, kind, required) AS (
 lines AS (
     SELECT line_id, raw_line, string_split(raw_line, ',') AS fields FROM impression_lines
 ),
-judged AS (
+checked AS (
     SELECT line_id, CASE
         WHEN starts_with(raw_line, ',srch_id,') THEN 'header'
         WHEN len(fields) = 47 AND bool_and(CASE
@@ -81,4 +81,4 @@ SELECT
     TRY_CAST(f[45] AS INT) AS click_bool,
     TRY_CAST(f[46] AS DOUBLE) AS gross_bookings_usd,
     TRY_CAST(f[47] AS INT) AS booking_bool
-FROM judged
+FROM checked

@@ -9,7 +9,7 @@ lines AS (
         list_transform(pieces, lambda p: CASE WHEN p[1] = '"' THEN replace(p[2:-2], '""', '"') ELSE p END) AS fields
     FROM pieces
 ),
-judged AS (
+checked AS (
     SELECT line_id, CASE
         WHEN fields[2] = 'id' AND fields[3] = 'time' THEN 'header'
         WHEN whole AND len(fields) = 5 AND fields[2] <> '' AND fields[4] <> ''
@@ -30,4 +30,4 @@ SELECT
     f[3]::TIMESTAMP::DATE AS log_date,
     f[4] AS variable_name,
     nullif(TRY_CAST(f[5] AS DOUBLE), 'nan'::DOUBLE) AS reading
-FROM judged
+FROM checked

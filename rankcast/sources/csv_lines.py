@@ -94,9 +94,13 @@ def parse_lines(lines: DataFrame, layout: LineFormat) -> DataFrame:
         checks.append(f"({fits} OR {absent})")
     status = f"""CASE WHEN raw_line RLIKE {literal(layout.header)} THEN 'header'
                       WHEN {" AND ".join(checks)} THEN 'ok' ELSE 'rejected' END"""
-    judged = derive(derive(_well_formed_fields(lines, layout), values), {"status": status})
+    checked = derive(derive(_well_formed_fields(lines, layout), values), {"status": status})
     kept = {column: f"IF(status = 'ok', {quoted(column)}, NULL)" for column in layout.columns}
-    return project(judged, *lines.columns, "status", kept)
+    return project(checked, *lines.columns, "status", kept)
+
+
+def _converted(text: str, kind: str) -> str:
+    return text if kind == "string" else f"CAST(nullif({text}, 'NA') AS {kind})"
 
 
 def read_csv(
@@ -113,7 +117,6 @@ def read_csv(
     if columns is None:
         rows = rows.drop("_c0", *(name for name in rows.columns if name.startswith("Unnamed: ")))
     else:
-        cast = "CAST(nullif({}, 'NA') AS {})"
-        rows = project(rows, *(name if kind == "string" else {name: cast.format(quoted(name), kind)} for name, kind in columns.items()))
+        rows = project(rows, {name: _converted(quoted(name), kind) for name, kind in columns.items()})
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
     return derive(rows, {name: f"nanvl({quoted(name)}, NULL)" for name in doubles})

@@ -19,7 +19,11 @@ def spark():
     session = build_session(
         "rankcast-tests",
         "local[4]",
-        {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "3g"},
+        {
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "3g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -99,7 +99,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     pd.testing.assert_frame_equal(left[exact], right[exact], check_exact=True)
     for name in inexact:
         assert actual[name].null_count == expected[name].null_count, name
-        values = (side[name] if name in flat else np.array([np.stack(value) for value in side[name]]) for side in (left, right))
+        values = (side[name] if name in flat else np.array(list(map(np.stack, side[name]))) for side in (left, right))
         np.testing.assert_allclose(*values, rtol=1e-8, atol=1e-8, err_msg=name)
 
 

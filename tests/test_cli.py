@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 
 from rankcast import cli
-from rankcast.plans.catalog import all_jobs
+from rankcast.plans.registry import all_jobs
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +24,7 @@ def test_a_job_writes_its_own_outputs_and_its_result(tiny, tmp_path):
 
 
 def test_the_workflow_can_stop_after_a_stage(tiny, tmp_path, capsys):
-    cli.main(["workflow", "--input", tiny, "--output", str(tmp_path), "--run-name", "trial", "--stop-after", "cleaning"])
+    folders = ["--input", tiny, "--output", str(tmp_path)]
+    cli.main(["workflow", *folders, "--run-name", "trial", "--stop-after", "cleaning"])
     assert [stage.name for stage in (tmp_path / "trial").iterdir()] == ["cleaning"]
     assert "train_cleaned" in capsys.readouterr().out

@@ -68,7 +68,8 @@ def test_similar_hotels(spark, small, hotels):
     found = to_pandas(segments.approx_hotel_neighbours(spark, small)).sort_values(["prop_id", "neighbour_rank"])
     expected = pairwise_distances(points, points) + np.diag(np.full(len(ids), np.inf))
     np.testing.assert_allclose(found.distance.to_numpy().reshape(-1, 5), np.sort(expected, axis=1)[:, :5], atol=1e-9)
-    np.testing.assert_allclose(found.distance, expected[ids.searchsorted(found.prop_id), ids.searchsorted(found.neighbour_id)])
+    pairs = ids.searchsorted(found.prop_id), ids.searchsorted(found.neighbour_id)
+    np.testing.assert_allclose(found.distance, expected[pairs])
 
 
 def test_hotel_kmeans_is_a_tight_nearest_centre_assignment(spark, small, hotels):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rankcast.plans.catalog import all_jobs, plain_sql
+from rankcast.plans.registry import all_jobs, plain_sql
 from tests.helpers import as_if_large, assert_same_rows, run_sql, settings
 
 JOBS = all_jobs()

@@ -3,8 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from rankcast.plans.catalog import plain_sql
 from rankcast.plans.hotels.history import upsert_hotel_timepoints
+from rankcast.plans.registry import plain_sql
 from rankcast.sources.keyed_table import KeyedTable
 from rankcast.sources.tables import TABLES, read_table
 from rankcast.streaming.jobs import DAILY_KEYS, daily_means, stream_hotel_rates

@@ -35,7 +35,8 @@ def test_list_quality(spark):
 
 def test_regression_errors(spark):
     rows = spark.createDataFrame([(1.0, 2.0, 5.0), (5.0, 2.0, 5.0)], "actual double, guess double, flat double")
-    assert aggregate_row(rows, regression_errors("actual", "guess")) == {"mse": 5, "rmse": 5**0.5, "mae": 2, "r2": -0.25}
+    errors = aggregate_row(rows, regression_errors("actual", "guess"))
+    assert errors == {"mse": 5, "rmse": 5**0.5, "mae": 2, "r2": -0.25}
     assert aggregate_row(rows, regression_errors("flat", "guess"))["r2"] is None
 
 

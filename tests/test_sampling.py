@@ -54,7 +54,8 @@ def test_too_many_strata_are_refused(spark):
 
 @pytest.mark.parametrize("share, sizes, kept", [(0.2, (2, 3, 7, 8), (0, 1, 1, 2)), (0.5, (1, 3, 5, 7), (0, 2, 2, 4))])
 def test_downsampling_keeps_a_rounded_share_of_identical_negatives(spark, share, sizes, kept):
-    rows = spark.createDataFrame([(size, clicked) for size in sizes for clicked in [1] + [0] * size], "key int, clicked int")
+    records = [(size, clicked) for size in sizes for clicked in [1] + [0] * size]
+    rows = spark.createDataFrame(records, "key int, clicked int")
     found = Counter(map(tuple, downsample_negatives(rows, "key", "clicked = 1", "others", share).collect()))
     assert [found[size, 0, size] for size in sizes] == list(kept)
     assert [found[size, 1, size] for size in sizes] == [1] * 4
@@ -89,7 +90,9 @@ def test_downsampling_favours_no_position(spark, small):
     assert after == pytest.approx(before, rel=0.03)
 
 
-@pytest.mark.parametrize("job", [jobs.label_and_split_searches, jobs.stratified_booking_split, jobs.downsample_unclicked])
+@pytest.mark.parametrize(
+    "job", [jobs.label_and_split_searches, jobs.stratified_booking_split, jobs.downsample_unclicked]
+)
 def test_draws_do_not_depend_on_the_order_of_rows(spark, awkward, reordered, job):
     assert_same_rows(job(spark, awkward).toArrow(), job(spark, reordered).toArrow())
 

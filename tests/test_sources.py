@@ -101,7 +101,8 @@ def test_person_files_are_read_from_a_folder_by_their_own_headers(spark, tmp_pat
     for name, text in texts.items():
         (tmp_path / "person_files" / name).write_bytes(text.encode())
     found = read_person_files(spark, str(tmp_path)).selectExpr("person_id", "day(log_date)", "mood", "sms").collect()
-    assert sorted(map(tuple, found)) == [("a b+c.1", 1, 7.0, None), ("a b+c.1", 2, None, None), *[("é", 1, None, 1.0)] * 2]
+    expected = [("a b+c.1", 1, 7.0, None), ("a b+c.1", 2, None, None), ("é", 1, None, 1.0), ("é", 1, None, 1.0)]
+    assert sorted(map(tuple, found)) == expected
 
 
 def test_the_panel_survives_a_trip_through_one_file_per_person(spark, awkward, outputs):
@@ -117,7 +118,11 @@ def test_impressions_survive_a_trip_through_csv(spark, awkward, outputs):
 
 
 def test_a_raw_sensor_export_serves_as_the_log(spark, tmp_path):
-    lines = ['"","id","time","variable","value"', '"1","NA",2025-03-09 02:30:00.250,"mood",7', '"2","NA",2025-03-09 09:00:00,"mood",NA']
+    lines = [
+        '"","id","time","variable","value"',
+        '"1","NA",2025-03-09 02:30:00.250,"mood",7',
+        '"2","NA",2025-03-09 09:00:00,"mood",NA',
+    ]
     (tmp_path / "sensor_log.csv").write_text("\n".join(lines))
     (day,) = build_daily_panel(spark, str(tmp_path)).collect()
     assert (day.person_id, day.log_date, day.mood) == ("NA", dt.date(2025, 3, 9), 7.0)

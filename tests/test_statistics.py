@@ -63,7 +63,7 @@ def test_a_column_is_sparse_from_the_threshold_on(spark):
 def test_scalers_handle_constants_and_can_be_undone(spark):
     rows = spark.createDataFrame([(1.0, 4.0), (2.0, 4.0), (3.0, None)], "x double, flat double")
     standard, ranged = Scaler.standard(rows, rows.columns), Scaler.min_max(rows, rows.columns, 1, 5)
-    np.testing.assert_allclose(to_pandas(standard.transform(rows)), [[-1.224745, 0], [0, 0], [1.224745, np.nan]], rtol=1e-6)
+    np.testing.assert_allclose(to_pandas(standard.transform(rows)), [[-(1.5**0.5), 0], [0, 0], [1.5**0.5, np.nan]])
     np.testing.assert_allclose(to_pandas(ranged.transform(rows)), [[1, 1], [3, 1], [5, np.nan]])
     for scaler in (standard, ranged):
         np.testing.assert_allclose(to_pandas(scaler.invert(scaler.transform(rows))), to_pandas(rows))
