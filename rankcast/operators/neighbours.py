@@ -73,10 +73,11 @@ def place_in_cells(points: DataFrame, cells: Cells, reach: str | None = None) ->
             for cell, rows in visits:
                 home[rows] = cell
             if reach is not None:
-                visits = cells.within(matrix, batch["_reach"].to_numpy() ** 2)
+                visits = list(cells.within(matrix, batch["_reach"].to_numpy() ** 2))
+            visited, visitors = zip(*visits)
             homed = batch.select(columns).append_column("home", pa.array(home))
-            for cell, rows in visits:
-                yield homed.take(rows).append_column("cell", pa.array(np.full(len(rows), cell, np.int32)))
+            targets = pa.array(np.repeat(visited, [len(rows) for rows in visitors]), pa.int32())
+            yield homed.take(np.concatenate(visitors)).append_column("cell", targets)
 
     added = [StructField("home", IntegerType()), StructField("cell", IntegerType())]
     reaching = derive(points, {"_reach": f"double({reach or 0})"})

@@ -70,8 +70,7 @@ def hotel_calendar_counts(spark: SparkSession, data_dir: str, output_dir: str |
 
     `hist_srch_id` counts all rows, and `hist_click_bool` those that carry a label, clicked or not.
     """
-    rows = project(read_pooled_impressions(spark, data_dir), "prop_id", "click_bool", "date_time")
-    parts = project(spread(rows, "prop_id"), "prop_id", "click_bool", calendar_parts("date_time"))
+    parts = project(read_pooled_impressions(spark, data_dir), "prop_id", "click_bool", calendar_parts("date_time"))
     counts = aggregate(
         parts.unpivot(["prop_id", "click_bool"], None, "calendar_part", "part_value"),
         ["prop_id", "calendar_part", "part_value"],

@@ -59,9 +59,9 @@ def spare_capacity(df: DataFrame) -> int:
     return 1 if splits >= cores else max(1, cores // max(splits, len(df.inputFiles())))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Repartition an input that has too few splits to occupy the cluster; leave others alone."""
-    return df.repartition(parallelism(df.sparkSession), *keys) if spare_capacity(df) > 1 else df
+    return df.repartition(parallelism(df.sparkSession)) if spare_capacity(df) > 1 else df
 
 
 def shared_folder(spark: SparkSession) -> str:
