@@ -56,7 +56,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int = 10) ->
     that such steps connect share a `cluster_id`, their smallest id. Another row joins the smallest
     cluster that has a core row within the radius, or else is noise (-1). `cluster_size` is added.
     """
-    points = materialize(project(points, {"id": "bigint(id)"}, "point"))
+    points = project(points, {"id": "bigint(id)"}, "point")
     sites = materialize(aggregate(points, ["point"], {"id": "min(id)", "copies": "count(*)"}))
     weighted = project(sites, {"id": "struct(id, copies)"}, "point")
     crowds = aggregate(

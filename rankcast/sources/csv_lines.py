@@ -18,6 +18,15 @@ WHOLE_NUMBER = r"-?\d++"
 DATE = r"\d{4}-\d\d-\d\d"
 TIME = DATE + r" \d\d:\d\d:\d\d"
 
+# Writes CSV that reads back unchanged: standard quoting, no trimming, times to the microsecond.
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 _PLAIN_FIELD = r"[^,]*+"
 _QUOTABLE_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 

@@ -6,11 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.functions.sql import literal, project, quoted
+from rankcast.functions.sql import derive, literal, project, quoted
 from rankcast.runtime import parallelism
-from rankcast.sources.csv_lines import DATE, finite_double, matches
+from rankcast.sources.csv_lines import DATE, WRITE_OPTIONS, finite_double, matches
 from rankcast.sources.tables import ddl
 
+_FOLDER = "entity"
+_SAFE_FOLDER_NAME = r"\w[\w .-]{0,60}"
+
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a folder: its `file_name` and its `file_text`."""
@@ -59,16 +62,18 @@ def parse_daily_files(
 
 
 def write_per_entity(df: DataFrame, path: str, entity: str, order: Sequence[str]) -> None:
-    """Write one sorted CSV file per entity, in a folder named `<entity>=<value>`.
+    """Write one sorted CSV file per entity, in a folder named `entity=<id>`.
 
-    Each entity is written by one task, so its rows must be bounded, as one row per day is.
+    An id that would not make a safe folder name is replaced there by its SHA-256; the file always
+    holds the id itself. One task writes each entity, so its rows must be bounded, as one per day is.
     """
-    spark = df.sparkSession
+    spark, text = df.sparkSession, f"string({quoted(entity)})"
+    named = derive(df, {_FOLDER: f"IF({matches(text, _SAFE_FOLDER_NAME)}, {text}, sha2({text}, 256))"})
     tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    grouped = df.repartition(tasks, quoted(entity)).sortWithinPartitions(*map(quoted, [entity, *order]))
-    grouped.write.partitionBy(entity).csv(path, header=True)
+    grouped = named.repartition(tasks, _FOLDER).sortWithinPartitions(_FOLDER, *map(quoted, order))
+    grouped.write.partitionBy(_FOLDER).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_per_entity(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read what `write_per_entity` wrote. A filter on the entity opens only that entity's file."""
-    return project(spark.read.schema(ddl(columns)).csv(path, header=True), *columns)
+    """Read what `write_per_entity` wrote, or one entity's folder of it."""
+    return project(spark.read.schema(ddl(columns)).csv(path, header=True, escape='"', multiLine=True), *columns)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankcast.functions.sql import Formulas, observe, order_columns, project
 from rankcast.runtime import load, scratch_path, store
 from rankcast.sources import files
+from rankcast.sources.csv_lines import WRITE_OPTIONS
 
 log = logging.getLogger("rankcast")
 
@@ -54,13 +55,7 @@ class Outputs:
     def csv(self, name: str, df: DataFrame, columns: Sequence[str] = (), order: Sequence[str] = ()) -> None:
         """Write CSV part files with a header. Read in name order, their rows follow `order`."""
         rows = df.orderBy(*order_columns(order)) if order else df
-        project(rows, *(columns or df.columns)).write.options(
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        ).csv(self.path(name))
+        project(rows, *(columns or df.columns)).write.options(**WRITE_OPTIONS).csv(self.path(name))
 
     def report(self, name: str, figures: Any) -> None:
         """Log a handful of figures and keep them as `<name>.json`."""

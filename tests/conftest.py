@@ -12,19 +12,19 @@ from rankcast.sources.outputs import Outputs
 from rankcast.sources.tables import OPTIONAL_IMPRESSION_COLUMNS, SIDES, TABLES
 from tests.helpers import data_folder, read_table, write_table
 
+SETTINGS = {
+    # A zone with daylight saving, so that any dependence on it shows.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.shuffle.partitions": "4",
+    # Thousands of tiny jobs gain nothing from the optimising compiler or from a large heap.
+    "spark.driver.memory": "1500m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that any dependence on it shows.
-    session = build_session(
-        "rankcast-tests",
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "3g",
-        },
-    )
+    session = build_session("rankcast-tests", "local[4]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     release_scratch(session)
@@ -72,7 +72,7 @@ def awkward(tiny, tmp_path_factory):
     log = read_table(tiny, "sensor_log")
     first = log[log.person_id == log.person_id.mode()[0]]
     twin = first.assign(person_id="Zoë/the twin")
-    silent = first[first.variable_name != "mood"].assign(person_id="no mood")
+    silent = first[first.variable_name != "mood"].assign(person_id=' no "mood", ' * 40)
     steady = first.assign(person_id="steady", reading=first.reading.where(first.variable_name != "mood", 7.0))
     log = pd.concat([log, twin, silent, steady[steady.variable_name != "activity"]], ignore_index=True)
     # Missing readings come as null and as NaN.

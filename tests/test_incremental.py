@@ -62,7 +62,7 @@ class StopsOnce(KeyedTable):
 @pytest.mark.parametrize("stored_first", [False, True])
 def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tiny, outputs, stored_first):
     log, arrivals = read_table(spark, tiny, "sensor_log"), outputs.path("arrivals")
-    table = StopsOnce(spark, outputs.path("means"), DAILY_KEYS)
+    table = StopsOnce(spark, outputs.path("means"), DAILY_KEYS, snapshot_every=2)
     table.stored_first = stored_first
 
     def catch_up():
