@@ -33,8 +33,9 @@ class Subsets:
     """The random subsets of the lexicon, one per signature.
 
     Subset i holds each term with probability `shares[i]`. The thick ones tell short texts apart and
-    the thin ones survive the many edits of a long text. Where a text has fewer than `min_terms` in a
-    subset, all its terms are hashed instead, so that unrelated texts do not match for want of terms.
+    the thin ones survive the many edits of a long text. So that unrelated texts do not match for
+    want of terms, one with fewer than `min_terms` in a subset is signed with the whole lexicon there,
+    and one with too few even in that with all its terms.
     """
 
     shares: tuple[float, ...] = (1, 2 / 3, 2 / 3, 2 / 3, 1 / 3, 1 / 3, 1 / 3, 1 / 8, 1 / 8, 1 / 8, 1 / 24, 1 / 24)
@@ -49,8 +50,9 @@ class Subsets:
     def sign(self, kept: np.ndarray, everything: bytes) -> str:
         """The signatures of a text with the sorted lexicon terms `kept` and the digest `everything`."""
         chosen = (mix(kept.view(np.uint64)) * self._multipliers >> np.uint64(32)) < self._limits
+        fallback = kept.tobytes() if len(kept) >= self.min_terms else everything
         return "-".join(
-            xxhash.xxh3_64_hexdigest(terms.tobytes() if len(terms) >= self.min_terms else everything, index)
+            xxhash.xxh3_64_hexdigest(terms.tobytes() if len(terms) >= self.min_terms else fallback, index)
             for index, terms in enumerate(kept[row] for row in chosen)
         )
 
