@@ -7,25 +7,53 @@ columns, and proves a size bound for every other key.
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankcast.functions.sql import aggregate, derive, listed, project
+from rankcast.functions.sql import aggregate, derive, listed, project, quoted
 from rankcast.runtime import broadcast_limit, estimated_bytes, materialize, max_group_rows
 
 # The most hot keys that are listed, which bounds the size of their broadcast.
 MAX_LISTED_KEYS = 10_000
-
-
-def _hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The heaviest hot keys, as a `_key` struct with its `_rows`, and how many are listed."""
-    sizes = aggregate(df, keys, {"_rows": "count(*)"}).where(f"_rows > {max_group_rows(df.sparkSession)}")
+# The most values in a broadcast lookup, however well its file is compressed: 128 MB of numbers.
+MAX_BROADCAST_VALUES = 2**24
+
+
+class KeySizes:
+    """The hot keys of a frame under several sets of key columns, all counted in one pass when first needed."""
+
+    def __init__(self, df: DataFrame, *key_sets: Sequence[str]) -> None:
+        self.df, self.key_sets = df, [tuple(keys) for keys in key_sets]
+        self._hot: DataFrame | None = None
+        self._counting = threading.Lock()
+
+    def hot(self, keys: Sequence[str]) -> DataFrame:
+        """The hot values of one of the key sets, with their `_rows`."""
+        names = list(dict.fromkeys(name for own in self.key_sets for name in own))
+        with self._counting:
+            if self._hot is None:
+                grouped = self.df.groupingSets([list(map(quoted, own)) for own in self.key_sets], *map(quoted, names))
+                sizes = grouped.agg(F.grouping_id().alias("_set"), F.count("*").alias("_rows"))
+                self._hot = materialize(sizes.where(f"_rows > {max_group_rows(self.df.sparkSession)}"))
+        own = self.key_sets[self.key_sets.index(tuple(keys))]
+        absent = sum(1 << bit for bit, name in enumerate(reversed(names)) if name not in own)
+        return self._hot.where(f"_set = {absent}")
+
+
+def _hot_keys(df: DataFrame | KeySizes, keys: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """The heaviest hot keys, as a `_key` struct with its `_rows`, and those row counts."""
+    if isinstance(df, KeySizes):
+        sizes = df.hot(keys)
+    else:
+        sizes = aggregate(df, keys, {"_rows": "count(*)"}).where(f"_rows > {max_group_rows(df.sparkSession)}")
     heaviest = sizes.orderBy(F.desc("_rows")).limit(MAX_LISTED_KEYS)
     hot = project(heaviest, {"_key": f"struct({listed(keys)})"}, "_rows")
     found = hot.toArrow()
-    return df.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else hot, found.num_rows
+    return hot.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else hot, found["_rows"].to_pylist()
 
 
 def by_group_size(
@@ -33,17 +61,17 @@ def by_group_size(
     keys: Sequence[str],
     bounded: Callable[[DataFrame], DataFrame],
     unbounded: Callable[[DataFrame], DataFrame],
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | KeySizes | None = None,
 ) -> DataFrame:
     """Apply `bounded` to the groups that fit one task and `unbounded` to the hot ones.
 
     Both must give the same columns. `sized_by` is a cheaper frame to count in, with at least as
-    many rows per key as `df`.
+    many rows per key as `df`, or the `KeySizes` of one.
     """
-    hot, count = _hot_keys(df if sized_by is None else sized_by, keys)
-    if count == 0:
+    hot, sizes = _hot_keys(df if sized_by is None else sized_by, keys)
+    if not sizes:
         return bounded(df)
-    if count == MAX_LISTED_KEYS:
+    if len(sizes) == MAX_LISTED_KEYS:
         return unbounded(df)
     keyed = derive(df, {"_key": f"struct({listed(keys)})"})
     calm, heavy = (keyed.join(F.broadcast(hot), "_key", how).drop("_key") for how in ("anti", "semi"))
@@ -55,31 +83,35 @@ def attach(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | KeySizes | None = None,
 ) -> DataFrame:
     """Join a lookup that has one row per key to a fact table whose keys may be skewed.
 
-    The lookup is broadcast if it is within the session's broadcast threshold; when the estimate
-    cannot show that, it is stored and measured. A larger one is joined by shuffle, with the hot
-    keys salted. Identical rows share a salt, and are left to Spark's adaptive skew join to split.
-    `how` is "left", "inner", "semi" or "anti". For `sized_by`, see `by_group_size`.
+    The lookup is broadcast if it is within the session's broadcast threshold and holds no more than
+    `MAX_BROADCAST_VALUES`; when the estimate cannot show that, it is stored and measured. A larger one
+    is joined by shuffle, with the hot keys salted. `how` is "left", "inner", "semi" or "anti". For
+    `sized_by`, see `by_group_size`.
     """
     keys, limit = list(keys), broadcast_limit(facts.sparkSession)
     if estimated_bytes(lookup) > limit:
         lookup = materialize(lookup)
-    if estimated_bytes(lookup) <= limit:
+    size, most_rows = estimated_bytes(lookup), MAX_BROADCAST_VALUES // len(lookup.columns)
+    # Distinct keys take at least a byte each, so a small enough file needs no count.
+    if size <= limit and (size <= most_rows or lookup.count() <= most_rows):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot, count = _hot_keys(facts if sized_by is None else sized_by, keys)
-    if count == 0:
-        return facts.join(lookup, keys, how)
+    hot, sizes = _hot_keys(facts if sized_by is None else sized_by, keys)
+    if not sizes:
+        return facts.join(lookup.hint("merge"), keys, how)
     share = max_group_rows(facts.sparkSession)
-    salts = F.broadcast(hot.selectExpr("_key.*", f"int(ceil(_rows / {share})) AS _salts"))
-    content = listed(name for name, kind in facts.dtypes if "map<" not in kind)
-    salted = derive(facts.join(salts, keys, "left"), {"_salt": f"pmod(hash({content}), coalesce(_salts, 1))"})
-    copies = lookup.join(salts, keys, "left").selectExpr(
-        "*", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    )
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    # When the list is full, any other key may be as heavy as the last one on it.
+    unlisted = math.ceil(min(sizes) / share) if len(sizes) == MAX_LISTED_KEYS else 1
+    listed_salts = F.broadcast(hot.selectExpr("_key.*", f"int(ceil(_rows / {share})) AS _salts"))
+    salts, content = f"coalesce(_salts, {unlisted})", listed(name for name, kind in facts.dtypes if "map<" not in kind)
+    # The partition is part of the salt, so that a heap of identical rows is spread as well.
+    salt = {"_salt": f"pmod(hash({content}, spark_partition_id()), {salts})"}
+    salted = derive(facts.join(listed_salts, keys, "left"), salt).drop("_salts")
+    copies = derive(lookup.join(listed_salts, keys, "left"), {"_salt": f"explode(sequence(0, {salts} - 1))"})
+    return salted.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def attach_to_groups(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import tempfile
 import uuid
 import weakref
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +11,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.sources import files
@@ -24,6 +23,7 @@ MAX_CONCURRENT_ACTIONS = 16
 _SPLIT_BYTES = 128 * 2**20
 _SCRATCH_NAME = f"rankcast-{uuid.uuid4().hex}"
 _own_scratch_folders: set[str] = set()
+_MERGED_AT_ONCE = 32
 _stored_frames: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -65,13 +65,19 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
+    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Where that is unset, a new folder is made in the session's warehouse, and removed when Spark exits.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rankcast-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch-{uuid.uuid4().hex}"
+            system, location = files.locate(spark, folder)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -131,6 +137,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def tree_reduce(values: RDD, merge: Callable[[Any, Any], Any]) -> Any:
+    """Merge model-sized values in as many levels as it takes for no process to get more than a few."""
+    levels = math.ceil(math.log(max(2, values.getNumPartitions()), _MERGED_AT_ONCE))
+    return values.treeReduce(merge, levels)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     if len(actions) <= 1:

@@ -21,8 +21,9 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("rankcast-tests", "local[4]", SETTINGS)
+def spark(tmp_path_factory):
+    folders = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("rankcast-tests", "local[4]", SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     release_scratch(session)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 from typing import Any
 
@@ -13,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.runtime import MAX_GROUP_ROWS
@@ -29,6 +31,8 @@ _ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sf0.001 and sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -52,6 +56,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the physical plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first() -> Iterator[Any]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return map(executions.apply, reversed(range(executions.size())))
+
+    last = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last, newest_first())]
+
+
 def write_table(folder: Path, name: str, rows: pd.DataFrame | Sequence[Mapping[str, Any]]) -> None:
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
     if isinstance(rows, pd.DataFrame):
