@@ -15,10 +15,11 @@ from rankcast.runtime import cached, materialize, partitions_for
 _POINTS_PER_TASK = 1000
 
 
-def fit_centres(points: DataFrame, max_clusters: int, max_passes: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+def fit_centres(points: DataFrame, max_clusters: int, max_passes: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """At most `max_clusters` centres, as `id` from 0 and `point`, for rows with an `id` and a `point`.
 
-    If there are no more distinct points than that, each is its own centre.
+    If there are no more distinct points than that, each is its own centre. Otherwise the centres move
+    until they are still, or for `max_passes`.
     """
     spark = points.sparkSession
     few = project(points, "point").distinct().orderBy("point").limit(max_clusters + 1).collect()
