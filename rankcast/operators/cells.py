@@ -63,6 +63,34 @@ class Cells:
                 above = points[rows, node.axis] > node.at
                 stack += [(node.above, rows[above]), (node.below, rows[~above])]
 
+    def around(self, points: np.ndarray, probes: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the positions of the points that lie in it, or have it among their `probes` nearest others.
+
+        A region is as near as its nearest cell, so it is enough to follow that many regions down the cuts.
+        """
+        regions, first_child = [self.root], []
+        for region in regions:
+            first_child.append(len(regions) if isinstance(region, _Cut) else len(first_child))
+            regions += [region.below, region.above] if isinstance(region, _Cut) else []
+        planes = [
+            (r.axis, r.at, r.low, r.high) if isinstance(r, _Cut) else (self.axes[0], np.inf, 0, 0) for r in regions
+        ]
+        (axis, at, low, high), first_child = map(np.array, zip(*planes)), np.array(first_child)
+
+        nodes, gaps = np.zeros((len(points), 1), int), np.zeros((len(points), 1))
+        while np.isfinite(at[nodes]).any():
+            values = np.take_along_axis(points, axis[nodes], axis=1)
+            outside = np.maximum(0, np.maximum(low[nodes] - values, values - high[nodes]))
+            above, is_cut = values > at[nodes], np.isfinite(at[nodes])
+            gaps = np.hstack([gaps, np.maximum(gaps, gaps - outside**2 + (values - at[nodes]) ** 2)])
+            nodes = np.hstack([first_child[nodes] + above, first_child[nodes] + (is_cut & ~above)])
+            nearest = gaps.argsort(axis=1, kind="stable")[:, : probes + 1]
+            nodes, gaps = (np.take_along_axis(own, nearest, axis=1) for own in (nodes, gaps))
+        rows, nodes = np.nonzero(np.isfinite(gaps))[0], nodes[np.isfinite(gaps)]
+        order = nodes.argsort(kind="stable")
+        visited, starts = np.unique(nodes[order], return_index=True)
+        return zip((regions[node] for node in visited), np.split(rows[order], starts[1:]))
+
     def within(self, points: np.ndarray, squared_reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the positions of the points that reach it. The reach may shrink meanwhile."""
         stack = [(self.root, np.arange(len(points)), np.zeros(len(points)))]

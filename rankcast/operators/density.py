@@ -75,13 +75,14 @@ def density_clusters(points: DataFrame, radius: float, min_points: int = 10) ->
     return project(attach(members, sizes, ["cluster_id"]), "id", "is_core", "cluster_id", "cluster_size")
 
 
-def density_noise(points: DataFrame, min_points: int = 10, noise_share: float = 0.1) -> DataFrame:
+def density_noise(points: DataFrame, min_points: int = 10, noise_share: float = 0.1, probes: int = 7) -> DataFrame:
     """Mark the rows that belong to no dense group as `is_noise`, choosing the density from the data.
 
     A row's level is the smallest radius at which `density_clusters` would put it in a cluster. The
-    radius used is the one that leaves `noise_share` of the rows out.
+    radius used is the one that leaves `noise_share` of the rows out. Neighbours are sought in a
+    row's own cell and the `probes` nearest others, so the work is linear in any number of dimensions.
     """
-    close = materialize(nearest_neighbours(points, points, min_points))
+    close = materialize(nearest_neighbours(points, points, min_points, probes=probes))
     core_radii = project(close.where(f"rank = {min_points}"), {"neighbour": "id", "core_radius": "distance"})
     reached = attach(close, core_radii, ["neighbour"])
     levels = materialize(aggregate(reached, ["id"], {"value": "min(greatest(distance, core_radius))"}))

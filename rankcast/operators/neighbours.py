@@ -7,6 +7,9 @@ more than once, so they should come from a stored table.
 Candidates that fit the broadcast threshold are sent to every task. Beyond it, space is cut into
 cells of about equal population. Each query first meets the candidates of its own cell, which bounds
 the distance to its neighbours, and then only the other cells that lie within that bound.
+
+In many dimensions nearly every cell does, and exact neighbours cost close to all pairs. Approximate
+ones cost the same per query at any size: it visits its own small cell and a fixed number of others.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from rankcast.operators.tiles import (
     as_matrix,
     match_by_broadcast,
     match_by_cell,
+    packed_visits,
     sorted_by_id,
     tile_rows,
 )
@@ -39,22 +43,23 @@ _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE_VALUES = 2**24
 _MIN_CELL_ROWS = 2048
 _HARMLESS_COPIES = 128
+PROBED_CELL_ROWS = 1024
 
 
-def fit_cells(points: DataFrame, axes: Sequence[int] | None = None) -> Cells | None:
-    """Cut space into cells that each hold a task's share of the points; None without points.
+def fit_cells(points: DataFrame, axes: Sequence[int] | None = None, cell_rows: int | None = None) -> Cells | None:
+    """Cut space into cells of about `cell_rows` points, by default a task's share; None without points.
 
-    Only a bounded sample is fetched. It decides how work is spread, never what the result is.
+    Only a bounded sample is fetched, which the ids decide.
     """
     spark = points.sparkSession
     size = aggregate_row(points, {"rows": "count(*)", "axes": "max(size(point))"})
     if not size["rows"]:
         return None
-    cell_rows = min(tile_rows(spark), max(_MIN_CELL_ROWS, 1.25 * size["rows"] / parallelism(spark)))
+    cell_rows = cell_rows or min(tile_rows(spark), max(_MIN_CELL_ROWS, 1.25 * size["rows"] / parallelism(spark)))
     wanted = min(size["rows"], math.ceil(_SAMPLE_PER_CELL * max(8, size["rows"] / cell_rows)))
     taken = min(wanted, _MAX_SAMPLE_VALUES // size["axes"])
-    drawn = project(points, "point", {"draw": f"pmod(xxhash64(id), {literal(size['rows'])})"})
-    sample = drawn.where(f"draw < {2 * taken + 64}").orderBy("draw").limit(taken).toArrow()
+    drawn = project(points, "id", "point", {"draw": f"pmod(xxhash64(id), {literal(size['rows'])})"})
+    sample = drawn.where(f"draw < {2 * taken + 64}").orderBy("draw", "id").limit(taken).select("point").toArrow()
     capacity = max(8, round(cell_rows * sample.num_rows / size["rows"]))
     return Cells(as_matrix(sample["point"]), capacity, axes)
 
@@ -124,7 +129,7 @@ def _matches(
     within: float = math.inf,
     decimals: int = DEFAULT_DECIMALS,
     complete_axes: Sequence[int] | None = None,
-    tolerance: float = 0.0,
+    probes: int | None = None,
 ) -> DataFrame:
     """A few matches per query, among which its `count` nearest candidates are."""
     spark, reach = queries.sparkSession, {"reach": literal(float(within))}
@@ -138,6 +143,9 @@ def _matches(
             StructField("distance", DoubleType()),
         ]
     )
+    if probes is not None and (cells := fit_cells(candidates, complete_axes, PROBED_CELL_ROWS)):
+        visits = packed_visits(derive(sides[0], reach), lambda batch: cells.around(as_matrix(batch["point"]), probes))
+        return match_by_cell(materialize(place_in_cells(sides[-1], cells).drop("home")), visits, prepare, schema)
     if size <= max(0, broadcast_limit(spark)):
         return match_by_broadcast(sides[-1], derive(sides[0], reach), prepare, schema)
 
@@ -146,10 +154,13 @@ def _matches(
     at_home, residents = derive(placed[0], reach), placed[-1]
     nearby = materialize(_best(match_by_cell(residents, at_home, prepare, schema), count))
     bounds = project(nearby.where(f"rank = {count}"), "id", {"bound": "distance"})
-    bounded = project(at_home.join(bounds, "id", "left"), "id", "point", {"reach": "coalesce(bound, reach)"})
-    travel = f"reach / {literal(1.0 + tolerance)} + {literal(10.0**-decimals)}"
-    abroad = materialize(place_in_cells(bounded, cells, travel).where("cell != home").drop("home"))
-    return nearby.drop("rank").unionByName(match_by_cell(residents, abroad, prepare, schema))
+    bounded = project(at_home.join(bounds, "id", "left"), "id", "point", "cell", {"reach": "coalesce(bound, reach)"})
+
+    def abroad(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        home, travel = batch["cell"].to_numpy(), batch["reach"].to_numpy() + 10.0**-decimals
+        return ((cell, rows[home[rows] != cell]) for cell, rows in cells.within(as_matrix(batch["point"]), travel**2))
+
+    return nearby.drop("rank").unionByName(match_by_cell(residents, packed_visits(bounded, abroad), prepare, schema))
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, **options) -> DataFrame:
@@ -161,8 +172,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, **
     - `decimals`: round distances to this many decimals, so that float noise does not break ties.
     - `complete_axes`: if points have null coordinates, the axes on which none has. Distance is then
       taken over the coordinates that both points have, and scaled up to all of them.
-    - `tolerance`: skip the cells that cannot improve a distance by a factor of 1 + `tolerance`.
-      The default of 0 is exact.
+    - `probes`: be approximate, and look only in the query's own cell and so many nearest others. The
+      result then depends on the points alone, not on the cluster. The default of None is exact.
     """
     return _best(_matches(queries, candidates, count, **options), count)
 

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from rankcast.functions.sql import aggregate, derive, project, small_table
-from rankcast.runtime import map_concurrently, max_group_rows, parallelism
+from rankcast.runtime import map_concurrently, max_group_rows, parallelism, partitions_for
 
 Matcher = Callable[[pa.Table], pa.Table]
 MatcherFactory = Callable[[pa.Table], Matcher]
@@ -25,6 +26,7 @@ MatcherFactory = Callable[[pa.Table], Matcher]
 _MAX_TILE_ROWS = 65_536
 _MIN_VISITORS = 1024
 _MAX_TASKS_PER_CORE = 100
+_PACKS_AT_ONCE = 128
 
 
 def tile_rows(spark: SparkSession) -> int:
@@ -59,21 +61,61 @@ def match_by_broadcast(
                 matcher = matcher or prepare(shared.value)
                 yield from matcher(pa.Table.from_batches([batch])).to_batches()
 
-    return visitors.repartition(parallelism(spark), "id").mapInArrow(match, schema)
+    return visitors.repartition(
+        partitions_for(spark, visitors.count(), _MIN_VISITORS // 4), "id"
+    ).mapInArrow(match, schema)
+
+
+def packed_visits(
+    visitors: DataFrame, visits: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
+) -> DataFrame:
+    """Copies of the visitors for `match_by_cell`, with those that go to one cell packed into few rows.
+
+    `visits` gives each cell with the positions of the rows of a batch that go there.
+    """
+    size = max(1, min(_MIN_VISITORS, tile_rows(visitors.sparkSession)) // 4)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            packs = ((cell, rows[at : at + size]) for cell, rows in visits(batch) for at in range(0, len(rows), size))
+            while some := list(islice(packs, _PACKS_AT_ONCE)):
+                cells, rows = zip(*some)
+                copies = batch.take(np.concatenate(rows))
+                offsets = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+                lists = pa.ListArray.from_arrays(offsets, copies.to_struct_array())
+                yield pa.record_batch(
+                    {"id": copies["id"].take(offsets[:-1]), "cell": pa.array(cells, pa.int32()), "pack": lists}
+                )
+
+    fields = [
+        visitors.schema["id"],
+        StructField("cell", IntegerType()),
+        StructField("pack", ArrayType(visitors.schema)),
+    ]
+    return visitors.mapInArrow(pack, StructType(fields))
 
 
 def match_by_cell(
-    residents: DataFrame, visitors: DataFrame, prepare: MatcherFactory, schema: StructType
+    residents: DataFrame,
+    visitors: DataFrame,
+    prepare: MatcherFactory,
+    schema: StructType,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Match visitors against the residents with the same `cell`, of which there must be a bounded number.
 
     A crowded cell is salted on both sides into tiles, so that every visitor still meets every
     resident once but no task holds more than a tile of either. Both sides need an `id` column.
+    Visitors may come as `packed_visits`. `sized_by` is a cheaper frame with their cells, to count in.
     """
     spark, limit = visitors.sparkSession, tile_rows(visitors.sparkSession)
-    living, visiting = map_concurrently(
-        spark, lambda side: dict(aggregate(side, ["cell"], {"rows": "count(*)"}).collect()), (residents, visitors)
-    )
+
+    def population(side: DataFrame) -> dict[int, int]:
+        return dict(
+            aggregate(side, ["cell"], {"rows": "sum(size(pack))" if "pack" in side.columns else "count(*)"}).collect()
+        )
+
+    living, visiting = map_concurrently(spark, population, (residents, visitors if sized_by is None else sized_by))
     batch = min(limit, max(_MIN_VISITORS, math.ceil(sum(visiting.values()) / parallelism(spark))))
     shapes, tiles = [], 0
     for cell in sorted(living.keys() & visiting.keys()):
@@ -95,6 +137,8 @@ def match_by_cell(
         return placed.repartitionById(tasks, "_task").groupBy("_task", "_tile")
 
     def match(held: pa.Table, arrived: pa.Table) -> pa.Table:
+        if "pack" in arrived.column_names and arrived.num_rows:
+            arrived = pa.Table.from_struct_array(pc.list_flatten(arrived["pack"]))
         return prepare(held)(arrived) if held.num_rows and arrived.num_rows else pa.table({})
 
     held = tiled(residents, "_part", "_parts", "_batch", "_batches")

@@ -24,8 +24,8 @@ DENSE_GROUP_SIZE = 10
 # In standard deviations.
 DENSE_RADIUS = 0.5
 SIMILAR_HOTELS = 5
-# A neighbour may be missed only if it is less than this much closer than the one reported.
-NEIGHBOUR_TOLERANCE = 0.25
+# The cells beside a hotel's own in which similar hotels are sought.
+NEIGHBOUR_PROBES = 7
 
 
 def standardized_points(table: DataFrame, outputs: Outputs | None = None) -> DataFrame:
@@ -77,8 +77,8 @@ def hotel_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def approx_hotel_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each hotel's five most similar hotels, skipping parts of a large catalogue that barely matter."""
-    nearest = nearest_others(_hotel_points(spark, data_dir), SIMILAR_HOTELS, tolerance=NEIGHBOUR_TOLERANCE)
+    """List each hotel's five most similar hotels, looking only in its own and a few adjoining cells."""
+    nearest = nearest_others(_hotel_points(spark, data_dir), SIMILAR_HOTELS, probes=NEIGHBOUR_PROBES)
     return project(nearest, {"prop_id": "id", "neighbour_rank": "rank", "neighbour_id": "neighbour"}, "distance")
 
 

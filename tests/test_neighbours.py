@@ -4,9 +4,10 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from rankcast.operators.cells import PointBlocks
+from rankcast.operators.cells import Cells, PointBlocks
 from rankcast.operators.imputation import fill_from_neighbours
 from rankcast.operators.neighbours import nearest_neighbours, nearest_others
+from rankcast.plans.hotels.segments import NEIGHBOUR_PROBES
 from tests.helpers import as_if_large, point_frame, settings, to_pandas
 
 
@@ -47,14 +48,25 @@ def test_the_join_finds_what_brute_force_finds(spark, large, gaps):
     np.testing.assert_array_equal(found.sort_values(["id", "rank"]).neighbour.to_numpy().reshape(-1, 4), expected)
 
 
-def test_a_tolerance_keeps_lists_full_and_nearly_right(spark):
-    points = np.random.default_rng(5).standard_t(3, (1500, 5))
-    with settings(spark, as_if_large(150)):
-        found = to_pandas(nearest_others(point_frame(spark, points), 5, tolerance=0.25)).sort_values(["id", "rank"])
-    truth, distances = np.sort(all_distances(points, points), axis=1)[:, 1:6], found.distance.to_numpy().reshape(-1, 5)
-    assert (found.id != found.neighbour).all()
-    assert (distances <= 1.25 * truth + 1e-9).all()
-    assert (distances <= truth[:, -1:] + 1e-9).mean() > 0.98
+def test_probing_is_nearly_right_and_the_same_on_any_cluster(spark, monkeypatch):
+    points = np.random.default_rng(5).standard_t(3, (20_000, 5))
+    found = to_pandas(
+        nearest_others(point_frame(spark, points), 5, probes=NEIGHBOUR_PROBES)
+    ).sort_values(["id", "rank"])
+    truth = np.sort(all_distances(points[:300], points), axis=1)[:, 5:6]
+    assert len(found) == 5 * len(points) and (found.id != found.neighbour).all()
+    assert (found.distance.to_numpy().reshape(-1, 5)[:300] <= truth + 1e-9).mean() > 0.98
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 7)
+    with settings(spark, as_if_large(3000)):
+        again = to_pandas(nearest_others(point_frame(spark, points).repartition(3), 5, probes=NEIGHBOUR_PROBES))
+    np.testing.assert_array_equal(again.sort_values(["id", "rank"]), found)
+
+
+def test_probing_copies_each_point_a_fixed_number_of_times_in_many_dimensions():
+    points = np.random.default_rng(6).normal(size=(8000, 28))
+    cells = Cells(points, 16)
+    visits = [(cell, row) for cell, rows in cells.around(points, 4) for row in rows]
+    assert len(dict(cells.homes(points))) > 400 and len(set(visits)) == len(visits) == 5 * len(points)
 
 
 @pytest.mark.parametrize("large", [False, True])
