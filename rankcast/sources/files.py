@@ -6,7 +6,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -21,6 +21,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the files that a scan of a path would read."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = locate(spark, folder)

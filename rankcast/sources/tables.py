@@ -99,12 +99,26 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where one of `TABLES` is."""
+    parquet, csv = (f"{data_dir}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+    return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A digest of the names, sizes and times of a table's files; None if it has none."""
+    path = table_path(spark, data_dir, name)
+    return files.data_files(spark, path).selectExpr(
+        "bit_xor(xxhash64(*))"
+    ).first()[0] if files.exists(spark, path) else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of `TABLES`."""
-    parquet, csv = (f"{data_dir}/{name}.{suffix}" for suffix in ("parquet", "csv"))
-    if not files.exists(spark, parquet) and files.exists(spark, csv):
-        return read_csv(spark, csv, TABLES[name], _EXPORTED_NAMES)
-    return spark.read.schema(ddl(TABLES[name])).parquet(parquet)
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, TABLES[name], _EXPORTED_NAMES)
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def read_impressions(spark: SparkSession, data_dir: str, side: str = "train") -> DataFrame:

@@ -1,7 +1,8 @@
 """Sensor means and hotel rates that follow the data as it arrives.
 
 Each job works through a stored table as a stream. Called again with the same output folder, it
-resumes. For a live feed, give `daily_means` or `hotel_rates` the stream of `read_arrivals` instead.
+resumes and takes in what the table has gained. For a live feed, give `daily_means` or `hotel_rates`
+the stream of `read_arrivals` instead.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from rankcast.functions.outcomes import outcome_rates
 from rankcast.functions.sql import aggregate, derive
 from rankcast.sources.keyed_table import KeyedTable
 from rankcast.sources.outputs import Outputs
-from rankcast.sources.tables import read_impressions, read_table
-from rankcast.streaming.totals import keep_up_to_date, replay_backlog
+from rankcast.streaming.totals import follow_table, keep_up_to_date
 
 DAILY_KEYS = ("person_id", "log_date", "variable_name")
 HOTEL_KEYS = ("prop_id",)
@@ -41,22 +41,27 @@ def hotel_rates(impressions: DataFrame) -> DataFrame:
 
 
 def _catch_up(
-    backlog: DataFrame, totals: Callable[[DataFrame], DataFrame], keys: Sequence[str], outputs: Outputs
+    totals: Callable[[DataFrame], DataFrame], keys: Sequence[str], stream: DataFrame, outputs: Outputs
 ) -> DataFrame:
     table = KeyedTable(outputs.spark, outputs.path(totals.__name__), keys)
-    stream = replay_backlog(backlog, outputs.path("arrivals"))
     keep_up_to_date(totals(stream), table, outputs.path("checkpoint")).awaitTermination()
     return table.read()
 
 
 def stream_daily_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each person's daily mean of every variable current, late uploads included."""
-    return _catch_up(read_table(spark, data_dir, "sensor_log"), daily_means, DAILY_KEYS, Outputs(spark, output_dir))
+    columns = ("person_id", "logged_at", "variable_name", "reading")
+    return _catch_up(
+        daily_means, DAILY_KEYS, *follow_table(data_dir, "sensor_log", columns, Outputs(spark, output_dir))
+    )
 
 
 def stream_hotel_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each hotel's click and booking totals and rates current as labelled impressions arrive."""
-    return _catch_up(read_impressions(spark, data_dir), hotel_rates, HOTEL_KEYS, Outputs(spark, output_dir))
+    columns = ("prop_id", "date_time", "click_bool", "booking_bool")
+    return _catch_up(
+        hotel_rates, HOTEL_KEYS, *follow_table(data_dir, "train_impressions", columns, Outputs(spark, output_dir))
+    )
 
 
 JOBS = (stream_daily_means, stream_hotel_rates)

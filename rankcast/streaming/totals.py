@@ -8,18 +8,19 @@ stop, Spark delivers the unfinished batch again under the same number, which the
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rankcast.runtime import estimated_bytes
 from rankcast.sources import files
 from rankcast.sources.attempts import latest_complete, run_attempt
 from rankcast.sources.keyed_table import KeyedTable
-from rankcast.sources.tables import ddl
+from rankcast.sources.outputs import Outputs
+from rankcast.sources.tables import TABLES, ddl, read_table, table_path
 
-_LANDED_FILE_BYTES = 128 * 2**20
+_MAX_FILES_PER_BATCH = 10_000
 
 
 def read_arrivals(spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int) -> DataFrame:
@@ -27,20 +28,44 @@ def read_arrivals(spark: SparkSession, folder: str, columns: Mapping[str, str],
     return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_backlog(backlog: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Stream the rows of a stored table, unchanged, in several batches.
+def _series(path: str, outputs: Outputs, may_grow: bool) -> Outputs:
+    """The folder of the stream that can take up the files at `path` as they are now.
 
-    A stream's unit is the file, so the table is first laid out in `folder` as files of bounded size.
-    A restart finds them there and goes on where it stopped.
+    That is the one of the last start if all the files of then are unchanged, and if any others may be
+    added. Otherwise rows that it has counted may be gone, and a new one begins.
     """
-    spark = backlog.sparkSession
-    count = max(batches, math.ceil(estimated_bytes(backlog) / _LANDED_FILE_BYTES))
-    landed = latest_complete(spark, folder) or run_attempt(
-        spark, folder, lambda outputs: outputs.table("rows", backlog.repartition(count))
-    )
-    path = landed.outputs.path("rows")
-    parts = sum(name.endswith(".parquet") for name in files.children(spark, path))
-    return read_arrivals(spark, path, dict(backlog.dtypes), math.ceil(parts / batches))
+    spark, starts = outputs.spark, outputs.path("starts")
+    now, last, name = files.data_files(spark, path), latest_complete(spark, starts), f"series-{uuid.uuid4().hex[:12]}"
+    if last:
+        then = last.outputs.read("files")
+        if then.subtract(now).isEmpty() and (may_grow or now.subtract(then).isEmpty()):
+            name = last.notes["series"]
+    run_attempt(spark, starts, lambda start: start.table("files", now), {"series": name})
+    return outputs.within(name)
+
+
+def follow_table(
+    data_dir: str, name: str, columns: Sequence[str], outputs: Outputs, batches: int = 3
+) -> tuple[DataFrame, Outputs]:
+    """Some columns of an input table as a stream of several batches, and the folder for that stream's state.
+
+    A folder of Parquet files is streamed where it lies, so a later start reads just the files that were
+    added. A stream's unit is the file, so a single file or a CSV table is first cut into pieces that hold
+    only those columns. If files were changed or removed, the stream starts afresh in a new folder.
+    """
+    spark, path = outputs.spark, table_path(outputs.spark, data_dir, name)
+    in_place = path.endswith(".parquet") and files.is_folder(spark, path)
+    own = _series(path, outputs, may_grow=in_place)
+
+    def cut(pieces: Outputs) -> None:
+        rows = read_table(spark, data_dir, name).select(*columns)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces.path("rows"))
+
+    if not in_place:
+        landed = latest_complete(spark, own.path("pieces")) or run_attempt(spark, own.path("pieces"), cut)
+        path = landed.outputs.path("rows")
+    files_per_batch = min(_MAX_FILES_PER_BATCH, max(1, files.data_files(spark, path).count() // batches))
+    return read_arrivals(spark, path, {column: TABLES[name][column] for column in columns}, files_per_batch), own
 
 
 def keep_up_to_date(totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:

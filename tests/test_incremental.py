@@ -7,8 +7,9 @@ from rankcast.plans.hotels.history import upsert_hotel_timepoints
 from rankcast.plans.registry import plain_sql
 from rankcast.sources.keyed_table import KeyedTable
 from rankcast.sources.tables import TABLES, read_table
-from rankcast.streaming.jobs import DAILY_KEYS, daily_means, stream_hotel_rates
+from rankcast.streaming.jobs import DAILY_KEYS, daily_means, stream_daily_means, stream_hotel_rates
 from rankcast.streaming.totals import keep_up_to_date, read_arrivals
+from tests import helpers
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -79,10 +80,29 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tiny, outputs,
 
 def test_running_a_stream_job_again_changes_nothing(spark, tiny, outputs):
     first = stream_hotel_rates(spark, tiny, outputs.folder).toArrow()
-    assert len(list(Path(outputs.path("hotel_rates")).iterdir())) >= 3
+    assert len(list(Path(outputs.folder).glob("series-*/hotel_rates/*"))) >= 3
     assert_same_rows(stream_hotel_rates(spark, tiny, outputs.folder).toArrow(), first)
 
 
+@pytest.mark.parametrize(
+    ("job", "name"), [(stream_daily_means, "sensor_log"), (stream_hotel_rates, "train_impressions")]
+)
+def test_a_stream_job_takes_in_added_and_rewritten_files(spark, tiny, outputs, tmp_path, job, name):
+    rows, whole = read_table(spark, tiny, name), run_sql(plain_sql(job.__name__), tiny)
+    for part in ("= 0", "> 0"):
+        rows.where(f"pmod(hash(*), 3) {part}").write.mode("append").parquet(f"{tmp_path}/grows/{name}.parquet")
+        found = job(spark, f"{tmp_path}/grows", outputs.path("grows"))
+    assert_same_rows(found.toArrow(), whole)
+    (series,) = Path(outputs.path("grows")).glob("series-*")
+    assert not (series / "pieces").exists()
+
+    for size in (1, None):
+        helpers.write_table(tmp_path, name, helpers.read_table(tiny, name)[:size])
+        found = job(spark, str(tmp_path), outputs.path("rewritten"))
+    assert_same_rows(found.toArrow(), whole)
+    assert len(spark.read.parquet(outputs.path("rewritten/series-*/pieces/*/rows")).columns) == 4
+
+
 def test_merging_the_same_searches_again_changes_nothing(spark, tiny, outputs):
     columns = ["prop_id", "date_time_unix", "srch_hist_timepoint"]
     first, second = (upsert_hotel_timepoints(spark, tiny, outputs.folder).toArrow() for _ in range(2))
