@@ -1,20 +1,34 @@
-"""The command line: list the jobs, run one, or run the resumable ranking workflow."""
+"""The command line: list and run jobs, train and apply saved models, or run the ranking workflow."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankcast.models.rankers import RANKERS
+from rankcast.plans.hotels.ranking import Recipe, rank_batch, rank_lines, save_ranking_model
 from rankcast.plans.hotels.workflow import STAGES, run_workflow, workflow_summary
+from rankcast.plans.mood.forecast import forecast_from_lines
 from rankcast.plans.registry import all_jobs, writes_outputs
 from rankcast.runtime import release_scratch
 from rankcast.session import build_session
+from rankcast.sources import files
 from rankcast.sources.outputs import Outputs
+from rankcast.sources.tables import read_table
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """NAME=VALUE, where the value is read as JSON if it is any."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -22,13 +36,24 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--input", required=True, help="folder that holds the input tables")
     folders.add_argument("--output", required=True, help="folder to write to; nothing in it is overwritten")
     folders.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    tuning = argparse.ArgumentParser(add_help=False)
+    tuning.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting")
 
     parser = argparse.ArgumentParser(prog="rankcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it is for")
-    run = commands.add_parser("run", parents=[folders], help="run one job and write its result")
+    run = commands.add_parser("run", parents=[folders, tuning], help="run one job and write its result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the result")
+    train = commands.add_parser("train", parents=[folders, tuning], help="save a ranker with all that ranking needs")
+    train.add_argument("--ranker", choices=RANKERS, default="lambda")
+    train.add_argument("--features", help="a JSON list of features, such as select_ranking_features saves")
+    train.add_argument("--unclicked-share", type=float, help="the share of unclicked training rows to learn from")
+    rank = commands.add_parser("rank", parents=[folders], help="rank new searches with a saved ranker")
+    rank.add_argument("--model", required=True, help="the output folder of `train`")
+    rank.add_argument("--table", choices=("score_impressions", "impression_lines"), default="score_impressions")
+    forecast = commands.add_parser("forecast", parents=[folders], help="forecast from sensor_lines with a saved model")
+    forecast.add_argument("--model", required=True, help="the output folder of the job forecast_mood")
     workflow = commands.add_parser("workflow", parents=[folders], help="run or resume the ranking workflow")
     workflow.add_argument("--ranker", choices=RANKERS, default="lambda")
     workflow.add_argument("--run-name", default="main")
@@ -38,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, outputs = all_jobs()[options.job], Outputs(spark, options.output)
-    result = job(spark, options.input, *([options.output] if writes_outputs(job) else []))
+    result = job(spark, options.input, *([options.output] if writes_outputs(job) else []), **dict(options.set))
     if options.format == "parquet":
         return outputs.table("result", result)
     outputs.csv("result", result)
@@ -57,6 +82,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(master=options.master)
     if options.command == "run":
         _run_job(spark, options).show()
+    elif options.command == "train":
+        features = files.read_json(spark, options.features) if options.features else Recipe.features
+        recipe = Recipe(options.ranker, features, options.unclicked_share, dict(options.set))
+        save_ranking_model(spark, options.input, options.output, recipe).show()
+    elif options.command == "rank":
+        rank = rank_batch if options.table == "score_impressions" else rank_lines
+        rank(read_table(spark, options.input, options.table), options.model, options.output).show()
+    elif options.command == "forecast":
+        forecast_from_lines(read_table(spark, options.input, "sensor_lines"), options.model, options.output).show()
     else:
         settings = (options.ranker, options.run_name, options.stop_after)
         workflow_summary(run_workflow(spark, options.input, options.output, *settings)).show()

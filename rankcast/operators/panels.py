@@ -40,12 +40,14 @@ def present_count(columns: Sequence[str]) -> str:
     return " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in columns)
 
 
-def with_history(panel: DataFrame, entity: str, date: str, columns: Sequence[str], lookback: int) -> DataFrame:
-    """Keep the rows that have `lookback` earlier ones, and add those as `history`, oldest first.
+def with_history(
+    panel: DataFrame, entity: str, date: str, columns: Sequence[str], lookback: int, gap: int = 1
+) -> DataFrame:
+    """Add the `lookback` rows that end `gap` rows earlier as `history`, oldest first; drop rows that lack them.
 
     Each element of the history is an array of the columns. Gaps in the calendar are ignored.
     """
-    earlier = [f"lag(_day, {back}) {over([entity], [date])}" for back in range(lookback, 0, -1)]
+    earlier = [f"lag(_day, {back}) {over([entity], [date])}" for back in reversed(range(gap, gap + lookback))]
     days = derive(panel, {"_day": f"array({listed(columns)})"})
     return derive(days, {"history": f"array({', '.join(earlier)})"}).where("history[0] IS NOT NULL").drop("_day")
 

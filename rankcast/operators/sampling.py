@@ -131,10 +131,10 @@ def stratified_split(
     return derive(numbered, {"split": split})
 
 
-def downsample_negatives(
-    df: DataFrame, group: str, positive: str, count: str, share: float = 0.2, seed: int = 23
+def flag_downsampled(
+    df: DataFrame, group: str, positive: str, count: str, flag: str, share: float = 0.2, seed: int = 23
 ) -> DataFrame:
-    """Keep the rows where `positive` holds, and `share` of each group's others, drawn at random.
+    """Add a `flag` for the rows where `positive` holds, and for `share` of each group's others, drawn at random.
 
     The column `count` is added: the group's number of other rows in the input. Halves round to even.
     """
@@ -148,8 +148,12 @@ def downsample_negatives(
         {count: Total("count_if(NOT _positive)"), "_place": RowNumber(["_positive", "_draw"])},
         sized_by=df,
     )
-    kept = drawn.where(f"_positive OR _place <= bround({quoted(count)} * {share:.12f})")
-    return project(kept, *df.columns, count)
+    return project(drawn, *df.columns, count, {flag: f"_positive OR _place <= bround({quoted(count)} * {share:.12f})"})
+
+
+def downsample_negatives(df: DataFrame, group: str, positive: str, count: str, **draw: float) -> DataFrame:
+    """Only the rows that `flag_downsampled` flags."""
+    return flag_downsampled(df, group, positive, count, "_kept", **draw).where("_kept").drop("_kept")
 
 
 def hold_out_last(df: DataFrame, user: str, item: str, count: int = 4, seed: int = 3) -> DataFrame:

@@ -6,7 +6,8 @@ like the rows that trained the ranker.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,7 @@ class CleaningRules:
 
     @classmethod
     def fit(cls, rows: DataFrame, outputs: Outputs) -> CleaningRules:
-        """Learn the price rule, write it as `outlier_countries`, and learn the fills on the new prices."""
+        """Learn the price rule and then the fills on the new prices, and write them all for `load`."""
         countries = outputs.table("outlier_countries", whole_stay_countries(rows))
         fitting = with_nightly_prices(rows, countries).where("valid_price")
         distance, scores = concurrently(
@@ -89,8 +90,16 @@ class CleaningRules:
             lambda: GroupMeanFill.fit(fitting, COUNTRY_PAIR, DISTANCE),
             lambda: fit_regression_chain(fitting, SCORE_PREDICTORS),
         )
+        outputs.table("distance_means", distance.means)
+        outputs.report("score_fills", [asdict(fill) for fill in scores])
         return cls(countries, distance, scores)
 
+    @classmethod
+    def load(cls, outputs: Outputs) -> CleaningRules:
+        distance = GroupMeanFill(COUNTRY_PAIR, DISTANCE, outputs.read("distance_means"))
+        scores = [RegressionFill(**fill) for fill in outputs.read_report("score_fills")]
+        return cls(outputs.read("outlier_countries"), distance, scores)
+
     def repair(self, rows: DataFrame) -> DataFrame:
         """Apply the price rule and the fills. Every row stays, marked with `valid_price`."""
         return _fill_scores(self.distance.transform(with_nightly_prices(rows, self.countries)), self.scores)
@@ -102,10 +111,17 @@ def repaired_impressions(spark: SparkSession, data_dir: str, outputs: Outputs) -
     return CleaningRules.fit(rows, outputs).repair(rows)
 
 
-def gap_free(repaired: DataFrame) -> DataFrame:
-    """The usable rows with `side` and `CLEANED_COLUMNS`, and 0 in the gaps that imputation left."""
+def store_repaired(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """`repaired_impressions`, written once as `repaired`, for jobs that would otherwise repeat the repair."""
+    columns = dict.fromkeys(("side", "valid_price", *WELL_FILLED_COLUMNS, *VISITOR_HISTORY))
+    return outputs.table("repaired", project(repaired_impressions(spark, data_dir, outputs), *columns))
+
+
+def gap_free(repaired: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The usable rows with `side`, `keep` and their `CLEANED_COLUMNS`, and 0 in the gaps that imputation left."""
     gappy = [name for name in (*OPTIONAL_IMPRESSION_COLUMNS, "price_usd") if name in CLEANED_COLUMNS]
-    return project(fill_zero(derive(usable_rows(repaired), HISTORY_FLAG), gappy), "side", *CLEANED_COLUMNS)
+    filled = fill_zero(derive(usable_rows(repaired), HISTORY_FLAG), gappy)
+    return project(filled, "side", *keep, *(name for name in CLEANED_COLUMNS if name in filled.columns))
 
 
 def write_cleaned(repaired: DataFrame, outputs: Outputs) -> DataFrame:

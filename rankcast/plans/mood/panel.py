@@ -9,7 +9,6 @@ from rankcast.operators.imputation import fill_constants, fill_per_entity, fill_
 from rankcast.operators.panels import align_to_calendar, pivot_means, present_count
 from rankcast.operators.profiling import sparse_columns
 from rankcast.runtime import materialize, spread
-from rankcast.sources import files
 from rankcast.sources.entity_files import parse_daily_files, read_per_entity, read_whole_files, write_per_entity
 from rankcast.sources.outputs import Outputs
 from rankcast.sources.tables import read_table
@@ -71,21 +70,25 @@ def daily_means(log: DataFrame, *variables: str) -> DataFrame:
     return pivot_means(log, [PERSON, DATE], "variable_name", "reading", columns)
 
 
-def read_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated lines of all files named `out_<person>.csv`, as a panel that may repeat a day.
+def parse_person_files(texts: DataFrame) -> DataFrame:
+    """The dated lines of the files named `out_<person>.csv`, given as `file_name` and `file_text`."""
+    return parse_daily_files(spread(texts), PERSON_FILE_NAME, PERSON, ("time", DATE), VARIABLES)
+
 
-    The files are read from the folder `person_files`, or else from the table of that name, which
-    holds a file per row. The output folder of `build_daily_panel` can be read as well.
+def read_person_files(spark: SparkSession, data_dir: str, source: str = "table") -> DataFrame:
+    """Per-person daily files as one panel, which may repeat a day.
+
+    The `source` is the "table" `person_files` with a file per row, the "folder" of that name, or the
+    "panel" that `build_daily_panel` wrote to `data_dir`.
     """
-    if files.exists(spark, f"{data_dir}/{PER_PERSON}"):
+    if source == "table":
+        return parse_person_files(read_table(spark, data_dir, "person_files"))
+    if source == "folder":
+        return parse_person_files(read_whole_files(spark, f"{data_dir}/person_files"))
+    if source == "panel":
         columns = {PERSON: "string", DATE: "date", **dict.fromkeys(VARIABLES.values(), "double")}
         return read_per_entity(spark, f"{data_dir}/{PER_PERSON}", columns)
-    folder = f"{data_dir}/person_files"
-    if files.exists(spark, folder):
-        texts = read_whole_files(spark, folder)
-    else:
-        texts = read_table(spark, data_dir, "person_files")
-    return parse_daily_files(spread(texts), PERSON_FILE_NAME, PERSON, ("time", DATE), VARIABLES)
+    raise ValueError(f"unknown source of person files: {source}")
 
 
 def well_observed_days(daily: DataFrame) -> DataFrame:
@@ -107,9 +110,11 @@ def build_daily_panel(spark: SparkSession, data_dir: str, output_dir: str | None
     return panel
 
 
-def merge_person_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_person_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = "table"
+) -> DataFrame:
     """Combine per-person daily CSV files into one panel, taking each person from the file's name."""
-    return Outputs(spark, output_dir).table("daily_panel", read_person_files(spark, data_dir))
+    return Outputs(spark, output_dir).table("daily_panel", read_person_files(spark, data_dir, source))
 
 
 def clean_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import pytest
 
 from rankcast import cli
 from rankcast.plans.registry import all_jobs
+from tests.helpers import read_table
 
 
 @pytest.fixture(autouse=True)
@@ -28,3 +29,12 @@ def test_the_workflow_can_stop_after_a_stage(tiny, tmp_path, capsys):
     cli.main(["workflow", *folders, "--run-name", "trial", "--stop-after", "cleaning"])
     assert [stage.name for stage in (tmp_path / "trial").iterdir()] == ["cleaning"]
     assert "train_cleaned" in capsys.readouterr().out
+
+
+def test_a_ranker_is_trained_on_listed_features_and_applied_later(tiny, tmp_path):
+    (tmp_path / "features.json").write_text('["price_usd", "click_prob"]')
+    recipe = ["--ranker", "forest", "--features", f"{tmp_path}/features.json", "--set", "trees=3"]
+    cli.main(["train", "--input", tiny, "--output", f"{tmp_path}/model", *recipe])
+    cli.main(["rank", "--input", tiny, "--output", f"{tmp_path}/ranked", "--model", f"{tmp_path}/model"])
+    assert len(pd.read_parquet(tmp_path / "model/model/trees")) == 3
+    assert len(pd.read_parquet(tmp_path / "ranked/ranking")) == len(read_table(tiny, "score_impressions"))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rankcast.plans.registry import all_jobs, plain_sql
-from tests.helpers import as_if_large, assert_same_rows, run_sql, settings
+from tests.helpers import as_if_large, assert_same_rows, executed_plans, run_sql, settings
 
 JOBS = all_jobs()
 WITH_SQL = [name for name in JOBS if plain_sql(name)]
@@ -24,11 +24,13 @@ UNWANTED_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchE
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, awkward, capsys, name):
-    result = JOBS[name](spark, awkward)
-    assert_same_rows(result.toArrow(), run_sql(plain_sql(name), awkward))
-    result.explain()
-    assert not UNWANTED_OPERATORS.search(capsys.readouterr().out)
+def test_job_matches_its_sql(spark, awkward, name):
+    with executed_plans(spark) as plans:
+        result = JOBS[name](spark, awkward).toArrow()
+    assert_same_rows(result, run_sql(plain_sql(name), awkward))
+    assert plans and not any(map(UNWANTED_OPERATORS.search, plans))
+    if name == "build_ranking_features":
+        assert 0 < sum("train_impressions" in plan for plan in plans) <= 7
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_PATHS)

@@ -3,6 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -83,7 +84,8 @@ def test_sensor_lines_follow_csv_quoting(spark):
 
 def test_accepted_readings_are_sorted_and_other_lines_keep_their_text(spark, tiny, outputs):
     statuses = to_pandas(ingest_sensor_csv(spark, tiny, outputs.folder)).set_index("line_id").status
-    accepted, quarantine = (to_pandas(outputs.read(name)) for name in ("accepted", "quarantine"))
+    accepted = pd.read_parquet(outputs.path("lines/status=ok"))
+    quarantine = to_pandas(outputs.read("lines").where("status != 'ok'"))
     order = list(zip(accepted.person_id, accepted.logged_at))
     assert order == sorted(order) and len(order) == (statuses == "ok").sum()
     lines = read_table(tiny, "sensor_lines").set_index("line_id").raw_line
@@ -100,7 +102,8 @@ def test_person_files_are_read_from_a_folder_by_their_own_headers(spark, tmp_pat
     (tmp_path / "person_files").mkdir()
     for name, text in texts.items():
         (tmp_path / "person_files" / name).write_bytes(text.encode())
-    found = read_person_files(spark, str(tmp_path)).selectExpr("person_id", "day(log_date)", "mood", "sms").collect()
+    found = read_person_files(spark, str(tmp_path), "folder")
+    found = found.selectExpr("person_id", "day(log_date)", "mood", "sms").collect()
     expected = [("a b+c.1", 1, 7.0, None), ("a b+c.1", 2, None, None), ("é", 1, None, 1.0), ("é", 1, None, 1.0)]
     assert sorted(map(tuple, found)) == expected
 
@@ -108,7 +111,7 @@ def test_person_files_are_read_from_a_folder_by_their_own_headers(spark, tmp_pat
 def test_the_panel_survives_a_trip_through_one_file_per_person(spark, awkward, outputs):
     panel = build_daily_panel(spark, awkward, outputs.folder)
     assert len(list(Path(outputs.path("per_person")).glob("*/*.csv"))) == panel.select("person_id").distinct().count()
-    assert_same_rows(read_person_files(spark, outputs.folder).toArrow(), panel.toArrow())
+    assert_same_rows(read_person_files(spark, outputs.folder, "panel").toArrow(), panel.toArrow())
 
 
 def test_impressions_survive_a_trip_through_csv(spark, awkward, outputs):
