@@ -50,7 +50,9 @@ def forward(weights: Weights, instances: np.ndarray, sizes: np.ndarray) -> Forwa
     raised = np.exp(logits - np.repeat(np.maximum.reduceat(logits, starts), sizes))
     attention = raised / np.repeat(np.add.reduceat(raised, starts), sizes)
     pooled = np.add.reduceat(attention[:, None] * encoded, starts)
-    return Forward(encoded, content, gate, attention, pooled, _sigmoid(pooled @ weights["classifier"] + weights["bias"]))
+    return Forward(
+        encoded, content, gate, attention, pooled, _sigmoid(pooled @ weights["classifier"] + weights["bias"])
+    )
 
 
 def gradients(weights: Weights, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Weights:

@@ -190,7 +190,9 @@ def find_contamination(
     repeated item counts once, and an item without an id is reported with a null id.
     """
     found = _with_matches(docs.select(column(id_column), column(text_column)), benchmark, budget, text_column)
-    return found.select(F.col("row")[id_column].alias(id_column), F.expr("size(matches) > 0 AS contaminated"), "matches")
+    return found.select(
+        F.col("row")[id_column].alias(id_column), F.expr("size(matches) > 0 AS contaminated"), "matches"
+    )
 
 
 def drop_contaminated(

@@ -182,7 +182,9 @@ class _Layout:
                     yield _entries(number, cells, np.repeat(prints[reaching[part]], len(flips)), False, True)
 
 
-def _entries(part: int, cells: np.ndarray, prints: np.ndarray, listed: bool, probing: np.ndarray | bool) -> pa.RecordBatch:
+def _entries(
+    part: int, cells: np.ndarray, prints: np.ndarray, listed: bool, probing: np.ndarray | bool
+) -> pa.RecordBatch:
     columns = {"part": np.int32(part), "cell": cells, "fingerprint": prints, "listed": listed, "probing": probing}
     return pa.record_batch({name: np.full(len(cells), value) for name, value in columns.items()})
 

@@ -21,7 +21,10 @@ PASSAGE_BYTES = 512
 _CLASS_MEMBERS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", ".,;:?'\"-()")
 _OTHER_ASCII, _NOT_ASCII, _CLASSES = range(len(_CLASS_MEMBERS), len(_CLASS_MEMBERS) + 3)
 _CLASS_OF = bytes(
-    next((kind for kind, own in enumerate(_CLASS_MEMBERS) if chr(code) in own), _OTHER_ASCII if code < 128 else _NOT_ASCII)
+    next(
+        (kind for kind, own in enumerate(_CLASS_MEMBERS) if chr(code) in own),
+        _OTHER_ASCII if code < 128 else _NOT_ASCII,
+    )
     for code in range(256)
 )
 _WORD_LENGTHS = 16

@@ -32,7 +32,9 @@ _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BPE = 3, 24, 2
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 # Appended to a model, this overrides its normaliser with one that only escapes spaces.
-_PLAIN_NORMALIZER = bytes([_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0])
+_PLAIN_NORMALIZER = bytes(
+    [_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0]
+)
 
 _WORD = re.compile(rb" *[^ ]+| +")
 _CACHED_WORDS = 2**17
@@ -62,7 +64,9 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 def _read_model(model: bytes) -> tuple[Normalizer, np.ndarray, bool]:
     """A model's normaliser, the normalised bytes that each id stands for, and whether words are independent."""
     fields = list(_fields(model))
-    trainer, spec = (dict(_fields(b"".join(value for tag, value in fields if tag == own))) for own in (_TRAINER, _NORMALIZER))
+    trainer, spec = (
+        dict(_fields(b"".join(value for tag, value in fields if tag == own))) for own in (_TRAINER, _NORMALIZER)
+    )
     if trainer.get(_SPACE_AS_SUFFIX) or not spec.get(_ESCAPE_SPACES, True):
         raise ValueError("only models that mark a space at the start of a piece are supported")
     pieces = [dict(_fields(value)) for tag, value in fields if tag == _PIECES]
@@ -76,7 +80,9 @@ def _read_model(model: bytes) -> tuple[Normalizer, np.ndarray, bool]:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     surfaces = [piece[_PIECE_TEXT].replace(SPACE_MARK.encode(), b" ") for piece in pieces]
     sizes = np.array([1 if processor.is_byte(number) else len(surface) for number, surface in enumerate(surfaces)])
-    by_word = trainer.get(_MODEL_TYPE) == _BPE and b" " in surfaces and not any(b" " in s.lstrip(b" ") for s in surfaces)
+    by_word = trainer.get(_MODEL_TYPE) == _BPE and b" " in surfaces and not any(
+        b" " in s.lstrip(b" ") for s in surfaces
+    )
     return normalizer, sizes.astype(np.int32), by_word
 
 
@@ -160,4 +166,6 @@ def encode_documents(
     docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Per input row, repeated or without an id: the id, and the `ids` and `offsets` of its text with an end id."""
-    return docs.select(column(id_column), model.encode(text_column).alias("encoded")).select(column(id_column), "encoded.*")
+    return docs.select(
+        column(id_column), model.encode(text_column).alias("encoded")
+    ).select(column(id_column), "encoded.*")

@@ -101,7 +101,9 @@ def _shards(labelled: DataFrame, settings: TrainingSettings) -> DataFrame:
     return checkpoint(gathered.agg(F.expr("sort_array(collect_list(struct(features, label))) AS bags")))
 
 
-def _batches(bags: pa.StructArray, settings: TrainingSettings, random: np.random.Generator) -> Iterator[attention.Batch]:
+def _batches(
+    bags: pa.StructArray, settings: TrainingSettings, random: np.random.Generator
+) -> Iterator[attention.Batch]:
     packed, labels = bags.field("features").to_pylist(), bags.field("label").to_numpy()
     features = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, passages.FEATURES)
     sizes = np.array(list(map(len, packed))) // passages.FEATURES
@@ -157,7 +159,9 @@ def train_quality_model(
     return QualityModel(weights)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Per input row, repeated or without an id: the id, its `score` and the `attention` of its passages."""
     return docs.select(column(id_column), model.assess(text_column).alias("found")).select(column(id_column), "found.*")
 

@@ -121,7 +121,9 @@ def _spread(scanned: DataFrame) -> DataFrame:
     by_repository = held.groupBy("digest", "owner", "repository").agg(F.count("*").alias("documents"))
     documents = F.sum("documents").alias("documents")
     by_owner = by_repository.groupBy("digest", "owner").agg(documents, F.count("*").alias("repositories"))
-    return by_owner.groupBy("digest").agg(documents, F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
+    return by_owner.groupBy("digest").agg(
+        documents, F.sum("repositories").alias("repositories"), F.count("*").alias("owners")
+    )
 
 
 def _findings(scanned: DataFrame, ownership: Ownership) -> DataFrame:

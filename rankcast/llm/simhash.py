@@ -55,7 +55,9 @@ def simhash(text: str | Column, settings: SimHashSettings = SimHashSettings()) -
     return per_text(partial(_fingerprint, shingle_words=settings.shingle_words, seed=settings.seed), "bigint")(text)
 
 
-def _groups(docs: DataFrame, settings: SimHashSettings, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+def _groups(
+    docs: DataFrame, settings: SimHashSettings, id_column: str, text_column: str
+) -> tuple[DataFrame, DataFrame]:
     """Each row's `key` and `fingerprint`; and for each distinct fingerprint, the `first` key of its group."""
     key = document_key(id_column, text_column).alias("key")
     prints = stage(docs.select(key, simhash(text_column, settings).alias("fingerprint")))

@@ -206,7 +206,9 @@ def _shared_runs(texts: DataFrame, key: str, settings: RepeatSettings) -> DataFr
     schema = f"{key}, anchor bigint, first int, count int, places int"
     every = stage(texts.mapInArrow(partial(_list_runs, min_bytes=settings.min_bytes), schema))
     size = F.sum(F.col("count") + settings.min_bytes - 1)
-    anchors = every.groupBy("anchor").agg(F.sum("places").alias("places"), (size > settings.shard_bytes).alias("crowded"))
+    anchors = every.groupBy("anchor").agg(
+        F.sum("places").alias("places"), (size > settings.shard_bytes).alias("crowded")
+    )
     shared = stage(anchors.where("places > 1").drop("places"))
     run = F.struct("anchor", "first", "count", "crowded")
     with releasing_shuffles(texts.sparkSession):

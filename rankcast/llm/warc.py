@@ -70,8 +70,12 @@ def capture_pages(
     empty, a null or empty URL is about:blank, and white space and control characters in a URL become %20.
     """
     page_id, payload = column(id_column), utf8(html_column)
-    url = F.regexp_replace(F.coalesce(F.nullif(column(url_column), F.lit("")), F.lit("about:blank")), r"[\x00-\x20]", "%20")
-    rows = pages.select(page_id.alias("id"), url.alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("sha256"))
+    url = F.regexp_replace(
+        F.coalesce(F.nullif(column(url_column), F.lit("")), F.lit("about:blank")), r"[\x00-\x20]", "%20"
+    )
+    rows = pages.select(
+        page_id.alias("id"), url.alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("sha256")
+    )
     rows = rows.withColumn("record", _record_id(F.col("id"), F.col("url"), F.col("sha256")))
 
     captures = stage(rows.where(F.length("payload") >= min_revisit_bytes).select("sha256", "id", "url", "record"))
