@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankcast.functions.sql import quoted
 from rankcast.llm.arrays import members, mix, run_heads
 from rankcast.llm.frames import stage, whole_row
 from rankcast.llm.texts import column, hashes, per_text, plain_words, text_slices, utf8
@@ -120,7 +121,7 @@ def _by_join(docs: DataFrame, lexicon: DataFrame, name: str, text: str, subsets:
     )
     signed = distinct.join(kept, "everything", "left").select("everything", sign("kept", "everything").alias("signed"))
     joined = attach(rows.drop("terms"), signed, ["everything"])
-    return joined.select(F.col("row").withField(f"`{name}`", F.col("signed")).alias("row")).select("row.*")
+    return joined.select(F.col("row").withField(quoted(name), F.col("signed")).alias("row")).select("row.*")
 
 
 def add_fingerprints(

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankcast.functions.sql import quoted
 from rankcast.llm.frames import document_key, stage, whole_row
 from rankcast.llm.texts import column, text_function
 from rankcast.operators.skew import attach
@@ -184,10 +185,12 @@ def redact_secrets(
     marker: str = "<SECRET>",
     id_column: str = "doc_id",
     text_column: str = "text",
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace by `marker` the value of every finding that is not an example; overlapping ones only once.
 
-    All rows and columns are kept, and a text without such findings is left as it is, null included.
+    All rows and columns are kept, and a row without such findings is left as it is, null included. In
+    the others, `length_column` is set to the new number of characters.
     """
 
     @F.arrow_udf("string")
@@ -200,5 +203,8 @@ def redact_secrets(
     spans = findings.select("key", F.expr("filter(findings, found -> found.verdict != 'example') AS spans"))
     rows = docs.select(whole_row(docs), document_key(id_column, text_column).alias("key"))
     joined, text = attach(rows, spans.where("size(spans) > 0"), ["key"]), F.col("row")[text_column]
-    redacted = F.coalesce(mask(F.when(F.col("spans").isNotNull(), text.cast("binary")), "spans"), text)
-    return joined.select(F.col("row").withField(f"`{text_column}`", redacted).alias("row")).select("row.*")
+    masked = joined.select("row", mask(F.when(F.col("spans").isNotNull(), text.cast("binary")), "spans").alias("new"))
+    changed = F.col("row").withField(quoted(text_column), F.col("new"))
+    if length_column:
+        changed = changed.withField(quoted(length_column), F.length("new").cast(docs.schema[length_column].dataType))
+    return masked.select(F.when(F.col("new").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
