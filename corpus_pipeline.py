@@ -8,7 +8,6 @@ included. A null text counts as empty, a null id is carried along, and an empty
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankcast.llm.decontamination import drop_contaminated
 from rankcast.llm.frames import stage
@@ -37,8 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential that is not a widely copied example, and count the characters of each text anew."""
-    return redact_secrets(spread(docs)).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Mask every credential that is not a widely copied example. Documents without one are left as they are."""
+    return redact_secrets(spread(docs), length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
