@@ -22,13 +22,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.sql import aggregate_row
 from rankcast.llm.arrays import flat, list_array, mix, offsets_of, runs
 from rankcast.llm.frames import stage, type_of
 from rankcast.llm.texts import column, hashes, text_slices, utf8
+from rankcast.operators.skew import flag_members
 from rankcast.runtime import parallelism
 
 # A token is a run of letters and digits, or a run of punctuation.
@@ -36,7 +37,8 @@ _TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
 _END = b"\n"
 _MODELS = ("target", "background")
 _KEYS_PER_SHARD = 2**20
-_COUNTS = "target array<bigint>, background array<bigint>"
+_REQUESTS = "block bigint, shard bigint, keys array<bigint>, counts array<bigint>"
+_REPLIES = "block bigint, shard bigint, target array<bigint>, background array<bigint>, words bigint"
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
         byte_planes = np.argsort(by_frequency).astype("<u4")[places].view(np.uint8).reshape(-1, 4).T
         yield pa.record_batch(
             {
-                **{name: list_array(rows[name], [len(rows)]) for name in ("id", *_MODELS)},
+                **{name: list_array(rows[name], [len(rows)]) for name in ("id", "background")},
                 "lengths": list_array(np.array(list(map(len, tokens))), [len(rows)]),
                 "words": list_array(words[by_frequency], [len(words)]),
                 "tokens": [zstandard.compress(byte_planes.tobytes(), 1)],
@@ -97,16 +99,21 @@ def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, n
 
 
 def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Count each block's n-grams and address them to their shards, which are ranges of keys."""
+    """Count each block's n-grams and address them to their shards, which are ranges of keys.
+
+    The two counts of an n-gram travel as the halves of one number, which compresses far better than two.
+    """
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         keys, places = _ngrams(block, order)
         shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
         starts, sizes = runs(shard)
-        cells = {"block": np.full(len(starts), block["block"][0].as_py()), "shard": shard[starts]}
-        for model in _MODELS:
+        counts = np.empty((len(keys), len(_MODELS)), np.int32)
+        for half, model in enumerate(_MODELS):
             counted = np.repeat(flat(block[model])[0], flat(block["lengths"])[0])
-            cells[model] = list_array(np.bincount(places[:, counted].ravel(), minlength=len(keys)), sizes)
-        yield pa.record_batch({**cells, "keys": list_array(keys.view(np.int64), sizes)})
+            counts[:, half] = np.bincount(places[:, counted].ravel(), minlength=len(keys))
+        lists = (list_array(values.view(np.int64).ravel(), sizes) for values in (keys, counts))
+        columns = [np.full(len(starts), block["block"][0].as_py()), shard[starts], *lists]
+        yield pa.record_batch(columns, ["block", "shard", "keys", "counts"])
 
 
 def _replies(requests: pa.Table) -> pa.Table:
@@ -114,8 +121,8 @@ def _replies(requests: pa.Table) -> pa.Table:
     keys, sizes = flat(requests["keys"])
     places, distinct = pd.factorize(keys)
     cells = {"block": requests["block"], "shard": requests["shard"]}
-    for model in _MODELS:
-        cells[model] = list_array(np.bincount(places, flat(requests[model])[0]).astype(np.int64)[places], sizes)
+    for model, counts in zip(_MODELS, flat(requests["counts"])[0].view(np.int32).reshape(-1, 2).T):
+        cells[model] = list_array(np.bincount(places, counts).astype(np.int64)[places], sizes)
     words = np.zeros(len(requests), np.int64)
     words[0] = np.count_nonzero(distinct & 1)
     return pa.table({**cells, "words": words})
@@ -150,9 +157,22 @@ def _score(block: pa.Table, replies: pa.Table, settings: NgramSettings, totals:
     return pa.table(result).filter(inside["background"])
 
 
+def _blocks(texts: DataFrame, target_ids: DataFrame, block_bytes: int) -> DataFrame:
+    """The texts as blocks, each with flags for its `target` and `background` texts. Only ids are joined for that."""
+    lists = {"id": type_of(texts, "id"), "background": "boolean", "lengths": "bigint", "words": "bigint"}
+    layout = ", ".join([*(f"{name} array<{kind}>" for name, kind in lists.items()), "tokens binary"])
+    packed = texts.mapInArrow(partial(_pack, block_bytes=block_bytes), layout)
+    blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()))
+    places = blocks.select("block", F.posexplode(F.arrays_zip("id", "background"))).select("block", "pos", "col.*")
+    flags = "sort_array(collect_list(struct(pos, listed OR NOT background AS flag))).flag AS target"
+    return blocks.join(
+        stage(flag_members(places, target_ids, ["id"], "listed").groupBy("block").agg(F.expr(flags))), "block"
+    )
+
+
 def cross_entropy_difference(
     docs: DataFrame,
-    in_target: Column | None = None,
+    target_ids: DataFrame | None = None,
     target_texts: DataFrame | None = None,
     settings: NgramSettings = NgramSettings(),
     id_column: str = "doc_id",
@@ -160,30 +180,22 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Score how much each document resembles the target, as opposed to the corpus at large.
 
-    The target is the documents for which `in_target` is true, and the texts of `target_texts`, which
+    The target is the documents whose ids are in `target_ids`, and the texts of `target_texts`, which
     are not scored. Each row gives the id, `n_tokens`, the mean losses `target_bits` and
     `background_bits`, and `score`, their difference: the lower, the more like the target. A document
     is scored without its own counts, so being in the target gives it no advantage. Should the target
     be the larger side, it is the one that is scaled down.
 
     Every text ends with an end token, so an empty or null text has one token. There is one row per
-    input row: null ids pass through, and a repeated row counts as one more document. A null
-    `in_target` is false. With an empty target both models are uniform and every score is 0.
+    input row: null ids pass through, and a repeated row counts as one more document. A null id
+    is never in the target. With an empty target both models are uniform and every score is 0.
     """
-    def marked(rows: DataFrame, target: Column, *others: Column) -> DataFrame:
-        flag = F.coalesce(target, F.lit(False)).alias("target")
-        return rows.select(*others, utf8(text_column).alias("text"), flag, F.lit(bool(others)).alias("background"))
-
-    texts = marked(docs, F.lit(False) if in_target is None else in_target, column(id_column).alias("id"))
+    text, named = utf8(text_column).alias("text"), column(id_column).alias("id")
+    texts = docs.select(named, text, F.lit(True).alias("background"))
     if target_texts is not None:
-        texts = texts.unionByName(marked(target_texts, F.lit(True)), allowMissingColumns=True)
-    id_type = type_of(texts, "id")
-    layout = (
-        f"id array<{id_type}>, target array<boolean>, background array<boolean>, "
-        "lengths array<bigint>, words array<bigint>, tokens binary"
-    )
-    packed = texts.mapInArrow(partial(_pack, block_bytes=settings.block_bytes), layout)
-    blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()))
+        texts = texts.unionByName(target_texts.select(text, F.lit(False).alias("background")), allowMissingColumns=True)
+    listed = (docs.limit(0) if target_ids is None else target_ids).select(named).distinct()
+    blocks = _blocks(texts, listed, settings.block_bytes)
 
     sizes = aggregate_row(
         blocks.selectExpr("inline(arrays_zip(target, background, lengths))"),
@@ -192,17 +204,12 @@ def cross_entropy_difference(
     )
     tokens, counts = ({model: sizes[f"{model}_{what}"] for model in _MODELS} for what in ("tokens", "texts"))
     shards = max(parallelism(docs.sparkSession), math.ceil(sum(tokens.values()) * settings.order / _KEYS_PER_SHARD))
-    requests = blocks.drop("id").mapInArrow(
-        partial(_requests, order=settings.order, shards=shards),
-        f"block bigint, shard bigint, {_COUNTS}, keys array<bigint>",
-    )
-    replies = stage(
-        requests.groupBy("shard").applyInArrow(_replies, f"block bigint, shard bigint, {_COUNTS}, words bigint")
-    )
+    requests = blocks.drop("id").mapInArrow(partial(_requests, order=settings.order, shards=shards), _REQUESTS)
+    replies = stage(requests.groupBy("shard").applyInArrow(_replies, _REPLIES))
     totals = _Totals(tokens, counts, aggregate_row(replies, {"words": "coalesce(sum(words), 0)"})["words"])
 
     scored = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         lambda block, answers: _score(block, answers, settings, totals),
-        f"id {id_type}, n_tokens bigint, target_bits double, background_bits double",
+        f"id {type_of(texts, 'id')}, n_tokens bigint, target_bits double, background_bits double",
     )
     return scored.withColumn("score", F.expr("target_bits - background_bits")).withColumnRenamed("id", id_column)

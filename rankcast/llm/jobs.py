@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from rankcast.llm import content_store, warc
 from rankcast.llm.cross_entropy import cross_entropy_difference
 from rankcast.llm.decontamination import find_contamination
-from rankcast.llm.frames import releasing_shuffles
 from rankcast.llm.licenses import scan_licenses
 from rankcast.llm.pieces import PieceModel, encode_documents
 from rankcast.llm.quality import QualityModel, score_quality, train_quality_model
 from rankcast.llm.secrets import GENERIC_DETECTORS, scan_secrets
 from rankcast.llm.simhash import near_duplicate_groups
 from rankcast.llm.substring_dedup import remove_repeats
-from rankcast.operators.skew import flag_members
 from rankcast.runtime import spread
 from rankcast.sources.outputs import Outputs
 
@@ -39,10 +37,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_by_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much it resembles those labelled good; lower is more alike."""
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    with releasing_shuffles(spark):
-        docs = flag_members(read_documents(spark, data_dir).select("doc_id", "text"), good, ["doc_id"], "good")
-    return cross_entropy_difference(docs, in_target=F.col("good"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_documents(spark, data_dir), target_ids=good)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +48,9 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     content_store.write_archive(warc.read_warc(spark, outputs.path("warc")), outputs.path("archive"))
     captures = warc.list_captures(content_store.read_archive(spark, outputs.path("archive")))
     page_id, refers_to = (F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to"))
-    return captures.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "record_id", "verified")
+    return captures.select(
+        page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "record_id", "verified"
+    )
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
