@@ -103,7 +103,7 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(_count(findings, "kind", kind) for kind in kinds),
         F.sha2(_spans(F.filter(findings, lambda one: one.kind.isin(kinds))), 256).alias("base_sha256"),
         _spans(findings).alias("spans"),
-        *(_count(findings, "verdict", verdict) for verdict in ("live", "shared", "weak", "example")),
+        *(_count(findings, "status", status) for status in ("live", "shared", "weak", "example")),
         F.array_max(findings.owners).alias("max_owners"),
     )
 

@@ -130,14 +130,14 @@ def _spread(scanned: DataFrame) -> DataFrame:
 def _findings(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     """The `findings` of each document key that has any."""
     places = scanned.select("key", F.posexplode("candidates")).select("key", "pos", "col.*").distinct()
-    verdict = (
+    status = (
         F.when(F.col("owners") >= ownership.example_owners, "example")
         .when(~F.col("random"), "weak")
         .when(F.col("owners") == 1, "live")
         .otherwise("shared")
     )
     fields = ["kind", "start", "end", "value_start", "value_end", "documents", "repositories", "owners"]
-    finding = F.struct(*fields, verdict.alias("verdict")).alias("finding")
+    finding = F.struct(*fields, status.alias("status")).alias("finding")
     ordered = F.sort_array(F.collect_list(F.struct("pos", finding)))["finding"]
     return attach(places, _spread(scanned), ["digest"]).groupBy("key").agg(ordered.alias("findings"))
 
@@ -155,7 +155,7 @@ def scan_secrets(
     """Per input row, the id and its `findings`, by start and then in the order of `DETECTORS`.
 
     A finding has its `kind`, the span of the match and of the value in code points with exclusive ends,
-    the `documents`, `repositories` and `owners` that hold the value, and a `verdict`:
+    the `documents`, `repositories` and `owners` that hold the value, and a `status`:
 
     - example: at least `example_owners` owners hold it;
     - weak: fewer do, and it is a placeholder or too simple to be generated;
@@ -200,7 +200,7 @@ def redact_secrets(
         return pa.array(masked, pa.string())
 
     findings = _findings(_scanned(docs, ownership, id_column, text_column), ownership)
-    spans = findings.select("key", F.expr("filter(findings, found -> found.verdict != 'example') AS spans"))
+    spans = findings.select("key", F.expr("filter(findings, found -> found.status != 'example') AS spans"))
     rows = docs.select(whole_row(docs), document_key(id_column, text_column).alias("key"))
     joined, text = attach(rows, spans.where("size(spans) > 0"), ["key"]), F.col("row")[text_column]
     masked = joined.select("row", mask(F.when(F.col("spans").isNotNull(), text.cast("binary")), "spans").alias("new"))

@@ -199,4 +199,6 @@ def list_captures(records: DataFrame) -> DataFrame:
     responses = responses.agg(F.expr("min(struct(payload_bytes, payload_digest, page_id AS refers_to)) AS original"))
     resolved = attach(listed.where(revisit), responses, ["target"]).select(*fields, "declared", "original.*")
     every = listed.where(~revisit).drop("target").unionByName(resolved, allowMissingColumns=True)
-    return every.withColumn("verified", F.expr("declared = 'sha1:' || payload_digest")).drop("declared")
+    verified = F.expr("declared = 'sha1:' || payload_digest")
+    ids = {name: F.url_decode(name) for name in ("page_id", "refers_to")}
+    return every.withColumns({**ids, "verified": verified}).drop("declared")

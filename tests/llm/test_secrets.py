@@ -28,7 +28,7 @@ def plain_spans(text):
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
-def test_verdicts_follow_the_number_of_owners(spark):
+def test_the_status_follows_the_number_of_owners(spark):
     held = [
         *((access_key(1), f"owner{number % 40}/repo{number % 80}") for number in range(160)),
         *((access_key(2), f"ann/repo{number}") for number in range(5)),
@@ -38,7 +38,7 @@ def test_verdicts_follow_the_number_of_owners(spark):
     docs = frame(spark, [text for text, _ in held], source=pa.array([source for _, source in held]))
     with settings(spark, as_if_large(20)):
         found = [
-            (one.documents, one.repositories, one.owners, one.verdict)
+            (one.documents, one.repositories, one.owners, one.status)
             for (one,) in by_id(scan_secrets(docs), "findings")
         ]
     assert found == [
