@@ -1,17 +1,19 @@
 """A content-addressed archive of WARC records.
 
-The archive is a folder of two Parquet tables. `payloads` holds each distinct payload once, under its
-SHA-256. `heads` holds every record's exact header bytes and the digest of its payload. Joining them
-gives the records back byte for byte.
+The archive is a folder of two Parquet tables. `payloads` holds each distinct payload once, as a
+Zstandard frame under the SHA-256 of its bytes. `heads` holds every record's exact header bytes and
+the digest of its payload. Joining them gives the records back byte for byte. Payloads stay compressed
+through every shuffle.
 """
 
 from __future__ import annotations
 
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.frames import releasing_shuffles
-from rankcast.llm.texts import utf8
+from rankcast.llm.texts import per_text, utf8
 from rankcast.operators.skew import attach
 from rankcast.runtime import load
 
@@ -20,8 +22,18 @@ def _address(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+def _unpack(frame: bytes) -> bytes | None:
+    """The bytes of a frame; None if it is missing or damaged."""
+    try:
+        return zstandard.decompress(frame)
+    except zstandard.ZstdError:
+        return None
+
+
 def _checked(value: str, sound: Column, complaint: str) -> Column:
-    return F.when(sound, F.col(value)).otherwise(F.raise_error(F.concat(F.lit(complaint), F.hex("sha256")))).alias(value)
+    return F.when(sound, F.col(value)).otherwise(
+        F.raise_error(F.concat(F.lit(complaint), F.hex("sha256")))
+    ).alias(value)
 
 
 def write_archive(records: DataFrame, folder: str) -> None:
@@ -33,8 +45,11 @@ def write_archive(records: DataFrame, folder: str) -> None:
     """
     rows = records.select(utf8("head").alias("head"), utf8("payload").alias("payload"))
     rows = rows.withColumn("sha256", _address(F.col("payload")))
-    witness = F.struct(F.length("payload"), F.xxhash64("payload"))
-    distinct = rows.groupBy("sha256").agg(F.first("payload").alias("payload"), (F.min(witness) == F.max(witness)).alias("agree"))
+    witness = F.struct(F.length("payload"), F.xxhash64("payload")).alias("witness")
+    packed = rows.select("sha256", witness, per_text(zstandard.compress, "binary")("payload").alias("payload"))
+    distinct = packed.groupBy("sha256").agg(
+        F.first("payload").alias("payload"), F.expr("min(witness) = max(witness) AS agree")
+    )
     payloads = distinct.select("sha256", _checked("payload", F.col("agree"), "different payloads have the digest "))
     with releasing_shuffles(records.sparkSession):
         payloads.write.parquet(f"{folder}/payloads", compression="zstd")
@@ -44,5 +59,6 @@ def write_archive(records: DataFrame, folder: str) -> None:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive, in no particular order. A missing or altered payload fails the read."""
     joined = attach(load(spark, f"{folder}/heads"), load(spark, f"{folder}/payloads"), ["sha256"])
+    joined = joined.withColumn("payload", per_text(_unpack, "binary")("payload"))
     sound = _address(F.col("payload")) == F.col("sha256")
     return joined.select("head", _checked("payload", sound, "the archive has no sound payload with the digest "))
