@@ -151,9 +151,11 @@ def flag_downsampled(
     return project(drawn, *df.columns, count, {flag: f"_positive OR _place <= bround({quoted(count)} * {share:.12f})"})
 
 
-def downsample_negatives(df: DataFrame, group: str, positive: str, count: str, **draw: float) -> DataFrame:
+def downsample_negatives(
+    df: DataFrame, group: str, positive: str, count: str, share: float = 0.2, seed: int = 23
+) -> DataFrame:
     """Only the rows that `flag_downsampled` flags."""
-    return flag_downsampled(df, group, positive, count, "_kept", **draw).where("_kept").drop("_kept")
+    return flag_downsampled(df, group, positive, count, "_kept", share, seed).where("_kept").drop("_kept")
 
 
 def hold_out_last(df: DataFrame, user: str, item: str, count: int = 4, seed: int = 3) -> DataFrame:

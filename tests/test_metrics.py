@@ -1,14 +1,13 @@
 import itertools
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from rankcast.functions.sql import aggregate_row, project
-from rankcast.models import objectives
+from rankcast.models import boosting, objectives
 from rankcast.models.objectives import LambdaRank, Multinomial
 from rankcast.operators.metrics import list_quality, ndcg, regression_errors
-from tests.helpers import to_pandas
+from tests.helpers import as_if_large, settings, to_pandas
 
 
 @pytest.mark.parametrize(
@@ -44,7 +43,7 @@ def swap_derivatives(labels, scores):
     """Gradient and curvature of rows in ranked order, by swapping every pair."""
 
     def dcg(ranked):
-        return ((2.0**ranked - 1) / np.log2(np.arange(len(ranked)) + 2))[: objectives.TRAINING_DEPTH].sum()
+        return ((2.0**ranked - 1) / np.log2(np.arange(len(ranked)) + 2))[: LambdaRank.depth].sum()
 
     derivatives = np.zeros((len(labels), 2))
     for better, worse in itertools.permutations(range(len(labels)), 2):
@@ -58,30 +57,44 @@ def swap_derivatives(labels, scores):
 
 
 @pytest.mark.parametrize("sizes", [(1, 2, 6, 45), (6, 45, 200, 300)])
-def test_lambda_gradients_weigh_each_pair_by_the_ndcg_of_swapping_it(spark, sizes):
+def test_lambda_gradients_weigh_each_pair_by_the_ndcg_of_swapping_it(monkeypatch, sizes):
+    monkeypatch.setattr(objectives, "_on_grid", lambda values: values)
     random = np.random.default_rng(10)
-    groups = np.repeat(sizes, sizes)
+    groups, serials = np.repeat(sizes, sizes), np.arange(sum(sizes))
     labels = random.choice([0, 1, 2], len(groups), p=[0.7, 0.2, 0.1]) * (groups != 2)
-    frame = pd.DataFrame({"g": groups, "item": 0, "label": labels, "raw_0": random.normal(size=len(groups))})
-    objective, rows = LambdaRank.prepare(spark.createDataFrame(frame), "g", "item", "label", tasks=4)
-    found = to_pandas(objective.derivatives(rows)).sort_values("raw_0", ascending=False)
-    assert len(found) == len(frame)
-    for _, own in found.groupby("g"):
-        expected = swap_derivatives(own.label.to_numpy(), own.raw_0.to_numpy())
-        np.testing.assert_allclose(own[["gradient_0", "curvature_0"]], expected, atol=1e-12)
+    scores, spread = random.normal(size=len(groups)), groups >= 200
+    rows = {"group": groups, "label": labels, "scores": scores[None], "serial": serials, "bins": serials[None]}
+    rows |= {"spread": spread, "tie": 0 * groups, "content": 0 * groups}
+    blocks = [objectives.take(rows, np.where(spread, serials, groups) % 2 == task) for task in range(2)]
+
+    objective, found = LambdaRank(), np.zeros((len(groups), 3))
+    for block in blocks:
+        bins, counts, gradients, curvatures = objective.derivatives(block, objective.leaders(*blocks))
+        found[bins[0]] += np.vstack([counts, gradients, curvatures]).T
+    assert (found[:, 0] == 1).all()
+    order = np.argsort(-scores)
+    for own in (order[groups[order] == group] for group in sizes):
+        np.testing.assert_allclose(found[own, 1:], swap_derivatives(labels[own], scores[own]), atol=1e-12)
 
 
 def test_a_huge_group_of_identical_rows_is_spread_over_the_tasks(spark):
-    rows = spark.range(1000).selectExpr("int(id < 30) AS g", "0 AS item", "0 AS label")
-    _, placed = LambdaRank.prepare(rows, "g", "item", "label", tasks=4)
-    sizes = to_pandas(placed.selectExpr("g", "spark_partition_id() AS task")).groupby(["g", "task"]).size()
-    assert sizes[0].max() < 300 and sizes[1].tolist() == [30]
+    constants = {"item": "0", "label": "0", "draw": "0L", "inputs": "array(0D)", "validates": "FALSE"}
+    with settings(spark, as_if_large(100)):
+        placed = boosting._arrange(project(spark.range(1000), {"group": "int(id < 30)"}, constants), by_group=True)
+    sizes = to_pandas(
+        placed.selectExpr("int(spread) AS long", "pmod(unit, 4) AS task")
+    ).groupby(["long", "task"]).size()
+    assert sizes[1].max() < 300 and sizes[0].tolist() == [30]
 
 
 def test_the_class_model_starts_at_the_class_shares(spark):
     rows = spark.range(2000).selectExpr("int(id < 200) + int(id < 50) AS label")
-    objective = Multinomial.from_priors(rows, "label", 3)
-    started = rows.selectExpr("label", *(f"{value}D AS raw_{at}" for at, value in enumerate(objective.start)))
-    found = to_pandas(objective.derivatives(started)).mean()
-    np.testing.assert_allclose(found[["gradient_0", "gradient_1"]], 0, atol=1e-3)
-    np.testing.assert_allclose(found[["curvature_0", "curvature_1"]], [0.075 * 0.925, 0.025 * 0.975], atol=1e-3)
+    objective = Multinomial.from_priors(rows, 3)
+    block = {
+        "bins": None,
+        "label": to_pandas(rows).label.to_numpy(),
+        "scores": np.outer(objective.start, np.ones(2000)),
+    }
+    _, _, gradients, curvatures = objective.derivatives(block, None)
+    np.testing.assert_allclose(gradients.mean(axis=1), 0, atol=1e-3)
+    np.testing.assert_allclose(curvatures.mean(axis=1), [0.075 * 0.925, 0.025 * 0.975], atol=1e-3)
