@@ -11,17 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.sql import quoted
-from rankcast.llm.arrays import members, mix, run_heads
+from rankcast.llm.arrays import list_array, members, mix, run_heads, slices
 from rankcast.llm.frames import stage, whole_row
-from rankcast.llm.texts import column, hashes, per_text, plain_words, text_slices, utf8
+from rankcast.llm.texts import SLICE_BYTES, column, hashes, per_text, plain_words, text_slices, utf8
 from rankcast.operators.skew import attach
 
 _COUNTED_AT_ONCE = 16 * 2**20
@@ -101,8 +103,17 @@ def _by_broadcast(docs: DataFrame, lexicon: DataFrame, columns: Mapping[str, str
         terms, everything = _describe(text)
         return subsets.sign(terms[members(terms, shared.value)], everything)
 
-    fingerprint = per_text(sign, "string")
-    return docs.withColumns({name: fingerprint(text) for name, text in columns.items()})
+    # All columns go to one Python worker, which signs each distinct text of a slice once.
+    @F.arrow_udf("array<string>")
+    def sign_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            sizes = pc.binary_length(rows.flatten()).to_numpy().reshape(len(rows), len(columns)).sum(axis=1)
+            for part in slices(sizes, SLICE_BYTES):
+                signed = pa.array(map(cache(sign), rows[part].flatten().to_pylist()), pa.string())
+                yield list_array(signed, np.full(len(sizes[part]), len(columns)))
+
+    signed = sign_rows(F.array(*map(utf8, columns.values())))
+    return docs.withColumns({name: signed[place] for place, name in enumerate(columns)})
 
 
 def _by_join(docs: DataFrame, lexicon: DataFrame, name: str, text: str, subsets: Subsets) -> DataFrame:
