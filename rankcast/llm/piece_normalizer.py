@@ -112,7 +112,7 @@ class Normalizer:
 
         prefix = b" " if self.dummy_prefix and begin < len(text) else b""
         normalized = prefix + output.tobytes()
-        origins = np.concatenate([np.full(len(prefix), begin), origins, [len(text)]])
+        origins = np.concatenate([np.full(len(prefix), begin), origins, [len(text)]], dtype=np.int32)
         if _MARK in normalized:
             tails = [mark.start() + step for mark in re.finditer(_MARK, normalized) for step in (1, 2)]
             normalized, origins = normalized.replace(_MARK, b" "), np.delete(origins, tails)

@@ -10,16 +10,16 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankcast.llm.arrays import flat, list_array, offsets_of, slices
+from rankcast.llm.arrays import flat, list_array, offsets_of, ranges, slices
 from rankcast.llm.frames import Shared
 from rankcast.llm.piece_normalizer import SPACE_MARK, CharacterMap, Normalizer
 from rankcast.llm.texts import SLICE_BYTES, column, text_function
@@ -36,9 +36,9 @@ _PLAIN_NORMALIZER = bytes(
     [_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0]
 )
 
-_WORD = re.compile(rb" *[^ ]+| +")
-_CACHED_WORDS = 2**17
-_LONGEST_CACHED_WORD = 256
+# Larger slices repeat more of their words.
+_ENCODED_AT_ONCE = 4 * 2**20
+_WORDS_PER_CALL = 64
 
 
 def _varint(message: bytes, place: int) -> tuple[int, int]:
@@ -80,45 +80,67 @@ def _read_model(model: bytes) -> tuple[Normalizer, np.ndarray, bool]:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     surfaces = [piece[_PIECE_TEXT].replace(SPACE_MARK.encode(), b" ") for piece in pieces]
     sizes = np.array([1 if processor.is_byte(number) else len(surface) for number, surface in enumerate(surfaces)])
-    by_word = trainer.get(_MODEL_TYPE) == _BPE and b" " in surfaces and not any(
-        b" " in s.lstrip(b" ") for s in surfaces
-    )
+    spans_words = any(b" " in surface.lstrip(b" ") for surface in surfaces)
+    by_word = trainer.get(_MODEL_TYPE) == _BPE and b" " in surfaces and not spans_words
     return normalizer, sizes.astype(np.int32), by_word
 
 
 class _Encoder:
-    """Encodes the texts of one task. Where no piece spans two words, each distinct word is cut only once."""
+    """Encodes slices of texts. Where no piece spans two words, each distinct word is cut only once."""
 
     def __init__(self, model: bytes, normalizer: Normalizer, sizes: np.ndarray, by_word: bool) -> None:
         self.normalizer, self.sizes, self.by_word = normalizer, sizes, by_word
-        self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model + _PLAIN_NORMALIZER)
-        self.cut = lambda text: np.array(processor.encode(text), np.int32).tobytes()
-        self.cut_word = lru_cache(_CACHED_WORDS)(self.cut)
-
-    def _encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        normalized, origins = self.normalizer.normalize(text)
-        words = _WORD.findall(normalized) if self.by_word else [normalized]
-        if max(map(len, words), default=0) <= _LONGEST_CACHED_WORD:
-            parts = map(self.cut_word, words)
-        else:
-            parts = (self.cut(word) if len(word) > _LONGEST_CACHED_WORD else self.cut_word(word) for word in words)
-        ids = np.frombuffer(b"".join(parts), np.int32)
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model + _PLAIN_NORMALIZER)
+
+    def _cut(self, phrase: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of normalised text, and the bytes that each stands for."""
+        ids = np.array(self.processor.encode(phrase), np.int32)
         sizes, unknown = self.sizes[ids], np.flatnonzero(ids == self.processor.unk_id())
         if len(unknown):
-            surfaces = self.processor.encode(normalized.decode(), out_type=str)
+            surfaces = self.processor.encode(phrase.decode(), out_type=str)
             sizes[unknown] = [len(surfaces[place].replace(SPACE_MARK, " ").encode()) for place in unknown]
-        return ids, origins[offsets_of(sizes)]
+        return ids, sizes
+
+    def _word_starts(self, text: bytes) -> np.ndarray:
+        """For each position of a text and its end, whether no piece can span it."""
+        starts, is_space = np.zeros(len(text) + 1, bool), np.frombuffer(text, np.uint8) == ord(" ")
+        starts[1:-1] = is_space[1:] & ~is_space[:-1] & self.by_word
+        return starts
+
+    def _cut_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """`_cut` for many words, in one call for several that stay apart; with each word's first piece."""
+        text, bounds = b"".join(words.to_numpy(False)), offsets_of(pc.binary_length(words).to_numpy())
+        ends_phrase = ~self._word_starts(text)[bounds]
+        ends_phrase[::_WORDS_PER_CALL] = True
+        ends = bounds[ends_phrase].tolist()
+        ids, sizes = map(np.concatenate, zip(*(self._cut(text[start:end]) for start, end in zip([0, *ends], ends))))
+        return ids, sizes, offsets_of(sizes).searchsorted(bounds)
+
+    def _pieces(self, text: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the normalised texts between `bounds`, and the bounds of their pieces."""
+        is_cut = self._word_starts(text)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(text)])
+        words = words.dictionary_encode()
+        (ids, sizes, firsts), word = self._cut_words(words.dictionary), words.indices.to_numpy()
+        pieces = ranges(firsts[word], np.diff(firsts)[word])
+        return ids[pieces], offsets_of(sizes[pieces])
 
     def encode(self, texts: list[bytes], add_bos: bool, add_eos: bool) -> pa.StructArray:
         before, after = np.full(int(add_bos), self.processor.bos_id()), np.full(int(add_eos), self.processor.eos_id())
-        ids, offsets, counts = [], [], []
-        for own, bounds in map(self._encode, texts):
-            ids += [before, own, after]
-            offsets += [bounds[: len(before)], bounds, bounds[len(bounds) - len(after) :]]
-            counts.append(len(before) + len(own) + len(after))
+        normalized, origins = zip(*map(self.normalizer.normalize, texts))
+        bounds = offsets_of(list(map(len, normalized)))
+        all_ids, edges = self._pieces(b"".join(normalized), bounds)
+        firsts, ids, offsets = edges.searchsorted(bounds), [], []
+        for first, end, start, origin in zip(firsts, firsts[1:], bounds, origins):
+            spans = origin[edges[first : end + 1] - start]
+            ids += [before, all_ids[first:end], after]
+            offsets += [spans[: len(before)], spans, spans[len(spans) - len(after) :]]
+        counts = np.diff(firsts) + len(before) + len(after)
         columns = [
             list_array(np.concatenate(ids, dtype=np.int32), counts),
-            list_array(np.concatenate(offsets, dtype=np.int32), np.add(counts, 1)),
+            list_array(np.concatenate(offsets, dtype=np.int32), counts + 1),
         ]
         return pa.StructArray.from_arrays(columns, ["ids", "offsets"])
 
@@ -145,7 +167,7 @@ class PieceModel:
             encoder = _Encoder(*shared.load())
             return lambda texts: encoder.encode(texts, add_bos, add_eos)
 
-        return text_function(prepare, "struct<ids: array<int>, offsets: array<int>>")(text)
+        return text_function(prepare, "struct<ids: array<int>, offsets: array<int>>", _ENCODED_AT_ONCE)(text)
 
     def decode(self, ids: str | Column) -> Column:
         """The text of a list of ids, as the library decodes it. A null list gives the empty text."""
@@ -166,6 +188,5 @@ def encode_documents(
     docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Per input row, repeated or without an id: the id, and the `ids` and `offsets` of its text with an end id."""
-    return docs.select(
-        column(id_column), model.encode(text_column).alias("encoded")
-    ).select(column(id_column), "encoded.*")
+    encoded = model.encode(text_column).alias("encoded")
+    return docs.select(column(id_column), encoded).select(column(id_column), "encoded.*")

@@ -49,11 +49,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[part]
 
 
-def text_function(prepare: Callable[[], SliceFunction], returns: str) -> Callable[[str | Column], Column]:
+def text_function(
+    prepare: Callable[[], SliceFunction], returns: str, limit: int = SLICE_BYTES
+) -> Callable[[str | Column], Column]:
     """A column function of a text, computed by a Python function of a list of UTF-8 texts.
 
     `prepare` runs once in each task and returns that function, which gives one value of the SQL type
-    `returns` per text. The other columns never leave the JVM.
+    `returns` per text and gets about `limit` bytes at a time. The other columns never leave the JVM.
     """
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
@@ -61,7 +63,7 @@ def text_function(prepare: Callable[[], SliceFunction], returns: str) -> Callabl
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            for part in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+            for part in slices(pc.binary_length(texts).to_numpy(), limit):
                 values = function(texts[part].to_pylist())
                 yield values.cast(arrow_kind) if isinstance(values, pa.Array) else pa.array(values, arrow_kind)
 

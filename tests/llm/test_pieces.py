@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ PARTS = [
     "😀", "𐐀", "你好", "<s>", "</s>", "<0x41>",
 ]
 TEXTS = ["".join(random.Random(seed).choices(PARTS, k=seed % 25)).encode() for seed in range(1500)]
-# Deliberately broken UTF-8, and a word too long to be cached.
+# Deliberately broken UTF-8, and a very long word.
 TEXTS += [b"a\xff b\x80\x80", b"\x80", b"\xe2\x96 x\xc3", b"x" * 5000 + b" " * 300]
 
 
@@ -41,10 +42,17 @@ def with_symbol(model, symbol):
     return model + message(1, message(1, symbol.encode()) + bytes([3 << 3, 4]))
 
 
+def without_byte_pieces():
+    """The public model, except that characters outside its vocabulary are unknown."""
+    model = re.sub(rb"(?s)\n\x0f\n\x06<0x..>\x15.{4}\x18\x06", b"", MODEL_PATH.read_bytes())
+    return model + message(2, b"\x98\x02\x00")
+
+
 MODELS = {
     "as published": MODEL_PATH.read_bytes,
     "squeezed NFKC": lambda: with_rules("nmt_nfkc", add_dummy_prefix=True, remove_extra_whitespaces=True),
     "folded, without prefix": lambda: with_rules("nfkc_cf", add_dummy_prefix=False, remove_extra_whitespaces=False),
+    "without byte fallback": without_byte_pieces,
     "a symbol across words": lambda: with_symbol(
         with_symbol(with_rules("nfkc", add_dummy_prefix=True), "ﬁＡ"), "the▁12"
     ),
