@@ -61,9 +61,8 @@ def match_by_broadcast(
                 matcher = matcher or prepare(shared.value)
                 yield from matcher(pa.Table.from_batches([batch])).to_batches()
 
-    return visitors.repartition(
-        partitions_for(spark, visitors.count(), _MIN_VISITORS // 4), "id"
-    ).mapInArrow(match, schema)
+    tasks = partitions_for(spark, visitors.count(), _MIN_VISITORS // 4)
+    return visitors.repartition(tasks, "id").mapInArrow(match, schema)
 
 
 def packed_visits(
