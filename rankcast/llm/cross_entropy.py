@@ -37,8 +37,9 @@ _TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
 _END = b"\n"
 _MODELS = ("target", "background")
 _KEYS_PER_SHARD = 2**20
-_REQUESTS = "block bigint, shard bigint, keys array<bigint>, counts array<bigint>"
-_REPLIES = "block bigint, shard bigint, target array<bigint>, background array<bigint>, words bigint"
+_LARGE_COUNT = 127
+_CELL = "block bigint, shard bigint, small array<tinyint>, large array<bigint>"
+_REQUESTS, _REPLIES = f"{_CELL}, keys array<bigint>", f"{_CELL}, words bigint"
 
 
 @dataclass(frozen=True)
@@ -98,34 +99,43 @@ def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, n
     return distinct, places.astype(np.int32).reshape(order, -1)
 
 
-def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Count each block's n-grams and address them to their shards, which are ranges of keys.
+def _pack_counts(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
+    """`counts[key, model]` for cells of `sizes` keys. Most counts fit a byte; the others are listed apart."""
+    large = counts >= _LARGE_COUNT
+    return {
+        "small": list_array(np.minimum(counts, _LARGE_COUNT).astype(np.int8).ravel(), sizes * len(_MODELS)),
+        "large": list_array(counts[large].astype(np.int64), np.add.reduceat(large.sum(axis=1), offsets_of(sizes)[:-1])),
+    }
 
-    The two counts of an n-gram travel as the halves of one number, which compresses far better than two.
-    """
+
+def _unpack_counts(cells: pa.Table) -> np.ndarray:
+    """The counts that `_pack_counts` was given, for several cells end to end."""
+    counts = flat(cells["small"])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = flat(cells["large"])[0]
+    return counts.reshape(-1, len(_MODELS))
+
+
+def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Count each block's n-grams and address them to their shards, which are ranges of keys."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         keys, places = _ngrams(block, order)
         shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
         starts, sizes = runs(shard)
-        counts = np.empty((len(keys), len(_MODELS)), np.int32)
-        for half, model in enumerate(_MODELS):
-            counted = np.repeat(flat(block[model])[0], flat(block["lengths"])[0])
-            counts[:, half] = np.bincount(places[:, counted].ravel(), minlength=len(keys))
-        lists = (list_array(values.view(np.int64).ravel(), sizes) for values in (keys, counts))
-        columns = [np.full(len(starts), block["block"][0].as_py()), shard[starts], *lists]
-        yield pa.record_batch(columns, ["block", "shard", "keys", "counts"])
+        counted = (np.repeat(flat(block[model])[0], flat(block["lengths"])[0]) for model in _MODELS)
+        counts = np.column_stack([np.bincount(places[:, own].ravel(), minlength=len(keys)) for own in counted])
+        cells = {"block": np.full(len(starts), block["block"][0].as_py()), "shard": shard[starts]}
+        yield pa.record_batch({**cells, **_pack_counts(counts, sizes), "keys": list_array(keys.view(np.int64), sizes)})
 
 
 def _replies(requests: pa.Table) -> pa.Table:
     """Replace the counts in one shard's requests by their totals. The first row counts the shard's words."""
     keys, sizes = flat(requests["keys"])
     places, distinct = pd.factorize(keys)
-    cells = {"block": requests["block"], "shard": requests["shard"]}
-    for model, counts in zip(_MODELS, flat(requests["counts"])[0].view(np.int32).reshape(-1, 2).T):
-        cells[model] = list_array(np.bincount(places, counts).astype(np.int64)[places], sizes)
+    totals = np.column_stack([np.bincount(places, counts)[places] for counts in _unpack_counts(requests).T])
     words = np.zeros(len(requests), np.int64)
     words[0] = np.count_nonzero(distinct & 1)
-    return pa.table({**cells, "words": words})
+    cells = {"block": requests["block"], "shard": requests["shard"]}
+    return pa.table({**cells, **_pack_counts(totals, sizes), "words": words})
 
 
 def _score(block: pa.Table, replies: pa.Table, settings: NgramSettings, totals: _Totals) -> pa.Table:
@@ -138,14 +148,14 @@ def _score(block: pa.Table, replies: pa.Table, settings: NgramSettings, totals:
         repeats = pd.factorize(document * len(keys) + ngram)[0]
         own[size] = np.bincount(repeats)[repeats]
 
-    replies, prior, weight = replies.sort_by("shard"), settings.unigram_prior, settings.backoff_weight
+    prior, weight = settings.unigram_prior, settings.backoff_weight
     inside = {model: flat(block[model])[0] for model in _MODELS}
     tokens = {model: totals.tokens[model] - inside[model] * lengths for model in _MODELS}
     matched = np.minimum(tokens["target"], tokens["background"])
     result = {"id": block["id"].combine_chunks().flatten(), "n_tokens": lengths}
-    for model in _MODELS:
+    for model, corpus in zip(_MODELS, _unpack_counts(replies.sort_by("shard")).T):
         scale = matched / np.maximum(tokens[model], 1)
-        corpus, counted, token_scale = flat(replies[model])[0], inside[model][document], scale[document]
+        counted, token_scale = inside[model][document], scale[document]
         counts = (corpus[places[0]] - counted * own[0]) * token_scale
         probability = (counts + prior) / (matched + prior * totals.vocabulary)[document]
         for size in range(1, settings.order):
