@@ -1,9 +1,9 @@
 """A content-addressed archive of WARC records.
 
-The archive is a folder of two Parquet tables. `payloads` holds each distinct payload once, as a
-Zstandard frame under the SHA-256 of its bytes. `heads` holds every record's exact header bytes and
-the digest of its payload. Joining them gives the records back byte for byte. Payloads stay compressed
-through every shuffle.
+The archive is a folder of Parquet tables. `payloads` holds each distinct payload once, as a Zstandard
+frame under the SHA-256 of its bytes. `heads` holds every record's exact header bytes and the digest
+of its payload. Joining them gives the records back byte for byte. Payloads stay compressed through
+every shuffle, and a small shared `dictionary` spares each of them the markup that most pages repeat.
 """
 
 from __future__ import annotations
@@ -12,28 +12,52 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankcast.functions.sql import small_table
 from rankcast.llm.frames import releasing_shuffles
-from rankcast.llm.texts import per_text, utf8
+from rankcast.llm.texts import SliceFunction, text_function, utf8
 from rankcast.operators.skew import attach
 from rankcast.runtime import load
 
+# The dictionary is the first bytes of a few payloads.
+_SAMPLED_PAYLOADS, _SAMPLED_BYTES = 32, 4096
+
 
 def _address(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
-def _unpack(frame: bytes) -> bytes | None:
-    """The bytes of a frame; None if it is missing or damaged."""
-    try:
-        return zstandard.decompress(frame)
-    except zstandard.ZstdError:
-        return None
+def _content(dictionary: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _packed(dictionary: bytes) -> Column:
+    """The `payload` as a frame."""
+
+    def prepare() -> SliceFunction:
+        compressor = zstandard.ZstdCompressor(dict_data=_content(dictionary))
+        return lambda payloads: list(map(compressor.compress, payloads))
+
+    return text_function(prepare, "binary")("payload")
+
+
+def _unpacked(dictionary: bytes) -> Column:
+    """The bytes of the frame in `payload`; null if it is missing or damaged."""
+
+    def unpack(frames: list[bytes]) -> list[bytes | None]:
+        decompressor, payloads = zstandard.ZstdDecompressor(_content(dictionary)), []
+        for frame in frames:
+            try:
+                payloads.append(decompressor.decompress(frame))
+            except zstandard.ZstdError:
+                payloads.append(None)
+        return payloads
+
+    return text_function(lambda: unpack, "binary")("payload")
 
 
 def _checked(value: str, sound: Column, complaint: str) -> Column:
-    return F.when(sound, F.col(value)).otherwise(
-        F.raise_error(F.concat(F.lit(complaint), F.hex("sha256")))
-    ).alias(value)
+    failure = F.raise_error(F.concat(F.lit(complaint), F.hex("sha256")))
+    return F.when(sound, F.col(value)).otherwise(failure).alias(value)
 
 
 def write_archive(records: DataFrame, folder: str) -> None:
@@ -45,8 +69,12 @@ def write_archive(records: DataFrame, folder: str) -> None:
     """
     rows = records.select(utf8("head").alias("head"), utf8("payload").alias("payload"))
     rows = rows.withColumn("sha256", _address(F.col("payload")))
+    sample = rows.where("length(payload) > 0").select(F.substring("payload", 1, _SAMPLED_BYTES))
+    dictionary = b"".join(start for (start,) in sample.take(_SAMPLED_PAYLOADS))
+    small_table(records.sparkSession, [(dictionary,)], "content binary").write.parquet(f"{folder}/dictionary")
+
     witness = F.struct(F.length("payload"), F.xxhash64("payload")).alias("witness")
-    packed = rows.select("sha256", witness, per_text(zstandard.compress, "binary")("payload").alias("payload"))
+    packed = rows.select("sha256", witness, _packed(dictionary).alias("payload"))
     distinct = packed.groupBy("sha256").agg(
         F.first("payload").alias("payload"), F.expr("min(witness) = max(witness) AS agree")
     )
@@ -59,6 +87,6 @@ def write_archive(records: DataFrame, folder: str) -> None:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive, in no particular order. A missing or altered payload fails the read."""
     joined = attach(load(spark, f"{folder}/heads"), load(spark, f"{folder}/payloads"), ["sha256"])
-    joined = joined.withColumn("payload", per_text(_unpack, "binary")("payload"))
+    joined = joined.withColumn("payload", _unpacked(load(spark, f"{folder}/dictionary").first().content))
     sound = _address(F.col("payload")) == F.col("sha256")
     return joined.select("head", _checked("payload", sound, "the archive has no sound payload with the digest "))

@@ -99,7 +99,7 @@ def test_foreign_records_come_back_byte_for_byte_and_payloads_are_stored_once(sp
 )
 def test_an_altered_or_missing_payload_fails_the_read(spark, tmp_path, damage):
     write_archive(warc.capture_pages(page_frame(spark, PAGES[:1])), f"{tmp_path}/sound")
-    shutil.copytree(tmp_path / "sound/heads", tmp_path / "damaged/heads")
+    shutil.copytree(tmp_path / "sound", tmp_path / "damaged", ignore=shutil.ignore_patterns("payloads"))
     damage(spark.read.parquet(f"{tmp_path}/sound/payloads")).write.parquet(f"{tmp_path}/damaged/payloads")
     with pytest.raises(Exception, match="no sound payload"):
         read_archive(spark, f"{tmp_path}/damaged").collect()
