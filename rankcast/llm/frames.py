@@ -14,6 +14,7 @@ from rankcast.llm.texts import column, utf8
 from rankcast.runtime import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Shared:
@@ -42,6 +43,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless it was chosen.
+
+    Every Python step of a task holds a few batches on both sides, which adds up where steps are chained.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Store a frame in shared scratch space and free the shuffle files that made it."""
     with releasing_shuffles(df.sparkSession):

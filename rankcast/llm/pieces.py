@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.arrays import flat, list_array, offsets_of, ranges, slices
-from rankcast.llm.frames import Shared
+from rankcast.llm.frames import Shared, prefer_small_batches
 from rankcast.llm.piece_normalizer import SPACE_MARK, CharacterMap, Normalizer
 from rankcast.llm.texts import SLICE_BYTES, column, text_function
 
@@ -148,12 +148,14 @@ class _Encoder:
 class PieceModel:
     """A SentencePiece model, read once on the submitting machine and broadcast.
 
-    Without a path, it is `DEFAULT_MODEL` in the folder that the variable TOKENIZER_DIR names.
+    Without a path, it is `DEFAULT_MODEL` in the folder that the variable TOKENIZER_DIR names. Ids and
+    offsets are several times the size of their text, so the session is set to `prefer_small_batches`.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         model = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
         self._shared = Shared(spark, (model, *_read_model(model)))
+        prefer_small_batches(spark)
 
     def encode(self, text: str | Column, add_bos: bool = False, add_eos: bool = True) -> Column:
         """A struct of a text's `ids` and `offsets`: piece i came from the bytes [offsets[i], offsets[i + 1]).
