@@ -98,8 +98,11 @@ def drop_near_duplicates(
 
     Null ids come last. Rows that tie on the id are told apart by their content, not by their order.
     """
-    firsts = stage(_groups(docs, settings, id_column, text_column)[1].select(F.col("first").alias("key")).distinct())
+    # As text, the key has the same type on both sides, so the join reuses the window's shuffle.
+    key = F.to_json(document_key(id_column, text_column)).alias("key")
+    _, groups = _groups(docs, settings, id_column, text_column)
+    firsts = stage(groups.select(F.to_json("first").alias("key")).distinct())
     others = F.to_json(F.struct(*(column(name) for name in docs.columns if name != text_column)))
-    rows = docs.select(whole_row(docs), document_key(id_column, text_column).alias("key"), others.alias("others"))
+    rows = docs.select(whole_row(docs), key, others.alias("others"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("others"))
     return rows.withColumn("place", place).where("place = 1").join(firsts, "key").select("row.*")
