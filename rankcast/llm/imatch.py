@@ -29,35 +29,49 @@ from rankcast.operators.skew import attach
 _COUNTED_AT_ONCE = 16 * 2**20
 # The most terms that are broadcast, at 8 bytes each. A larger lexicon is joined instead.
 MAX_BROADCAST_TERMS = 4_000_000
+# A subset below this share signs so few terms that 32 bits tell them apart; the others get 64.
+_THIN_SHARE = 2**-10
 
 
 @dataclass(frozen=True)
 class Subsets:
     """The random subsets of the lexicon, one per signature.
 
-    Subset i holds each term with probability `shares[i]`. The thick ones tell short texts apart and
-    the thin ones survive the many edits of a long text. So that unrelated texts do not match for
-    want of terms, one with fewer than `min_terms` in a subset is signed with the whole lexicon there,
-    and one with too few even in that with all its terms.
+    Subset i holds each term with probability `shares[i]`. Only near copies agree on a thick subset,
+    while some of the thin ones survive even the rewriting of half a text. So that unrelated texts do
+    not match for want of terms, a subset is doubled until it holds `min_terms` of the text's. A text
+    with too few in the whole lexicon is signed with all its terms.
     """
 
-    shares: tuple[float, ...] = (1, 2 / 3, 2 / 3, 2 / 3, 1 / 3, 1 / 3, 1 / 3, 1 / 8, 1 / 8, 1 / 8, 1 / 24, 1 / 24)
-    min_terms: int = 3
+    shares: tuple[float, ...] = (1, 2 / 3, 2 / 3, 1 / 3) + (2**-20,) * 44
+    min_terms: int = 2
     seed: int = 42
 
     def __post_init__(self) -> None:
-        multipliers = hashes([f"{self.seed}:{index}".encode() for index in range(len(self.shares))]) | np.uint64(1)
-        object.__setattr__(self, "_multipliers", multipliers[:, None])
-        object.__setattr__(self, "_limits", (np.array(self.shares) * 2**32).astype(np.uint64)[:, None])
+        if self.min_terms < 1 or not self.shares or not all(0 < share <= 1 for share in self.shares):
+            raise ValueError("shares must be above 0 and at most 1, and min_terms at least 1")
+        multipliers = hashes([f"{self.seed}:{index}".encode() for index in range(len(self.shares))])
+        object.__setattr__(self, "_multipliers", (multipliers.astype(np.uint32) | np.uint32(1))[:, None])
+        object.__setattr__(self, "_limits", np.array(self.shares) * 2.0**32)
+        object.__setattr__(self, "_digits", [8 if share < _THIN_SHARE else 16 for share in self.shares])
+
+    def select(self, kept: np.ndarray) -> np.ndarray:
+        """Whether each subset, once it is wide enough, holds each of a text's `min_terms` or more lexicon terms."""
+        draws = mix(kept.view(np.uint64)).astype(np.uint32) * self._multipliers
+        needed = np.partition(draws, self.min_terms - 1, axis=1)[:, self.min_terms - 1]
+        doublings = np.maximum(np.frexp(needed / self._limits)[1], 0)
+        highest = np.minimum(np.ceil(np.ldexp(self._limits, doublings)), 2**32) - 1
+        return draws <= highest.astype(np.uint32)[:, None]
 
     def sign(self, kept: np.ndarray, everything: bytes) -> str:
         """The signatures of a text with the sorted lexicon terms `kept` and the digest `everything`."""
-        chosen = (mix(kept.view(np.uint64)) * self._multipliers >> np.uint64(32)) < self._limits
-        fallback = kept.tobytes() if len(kept) >= self.min_terms else everything
-        return "-".join(
-            xxhash.xxh3_64_hexdigest(terms.tobytes() if len(terms) >= self.min_terms else fallback, index)
-            for index, terms in enumerate(kept[row] for row in chosen)
-        )
+        signed = [everything] * len(self.shares)
+        if len(kept) >= self.min_terms:
+            subset, term = np.divmod(np.flatnonzero(self.select(kept)), len(kept))
+            terms, ends = kept[term].tobytes(), (np.bincount(subset).cumsum() * kept.itemsize).tolist()
+            signed = [terms[start:end] for start, end in zip([0, *ends], ends)]
+        digests = map(xxhash.xxh3_64_hexdigest, signed, range(len(signed)))
+        return "-".join([digest[:digits] for digest, digits in zip(digests, self._digits)])
 
 
 def _terms(text: bytes) -> np.ndarray:
@@ -157,6 +171,6 @@ def add_fingerprints(
 
 
 def likeness(first: str | Column, second: str | Column) -> Column:
-    """The share of their signatures on which two fingerprints agree, from 0 to 1."""
+    """The share of their signatures on which two fingerprints agree, from 0 to 1; null if either is null."""
     ours, theirs = (F.split(column(fingerprint), "-") for fingerprint in (first, second))
-    return F.size(F.array_intersect(ours, theirs)) / F.size(ours)
+    return F.array_size(F.array_remove(F.zip_with(ours, theirs, lambda a, b: a == b), False)) / F.array_size(ours)

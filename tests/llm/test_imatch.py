@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -52,6 +53,33 @@ def test_likeness_falls_with_the_edits(spark, lexicon):
     assert outside_band == 1 and 0 < one_term < 1 and unrelated == no_terms == 0
 
 
+@pytest.mark.parametrize("size", [3, 4, 50, 5000])
+def test_a_thin_subset_is_the_first_doubling_that_holds_enough_terms(size):
+    terms = np.sort(np.random.default_rng(size).integers(-(2**63), 2**63, size))
+    widened = Subsets((2**-20,) * 16, min_terms=3).select(terms)
+    ladder = [Subsets((2.0**power,) * 16, min_terms=1).select(terms) for power in range(-20, 1)]
+    for index, chosen in enumerate(widened):
+        assert (chosen == next(step[index] for step in ladder if step[index].sum() >= 3)).all()
+
+
+@pytest.mark.parametrize("words", [60, 600, 6000])
+def test_half_rewritten_texts_stay_alike_at_any_length(spark, words):
+    texts = [prose(seed, words, 100 * words).split() for seed in range(150)]
+    following = texts[1:] + texts[:1]
+    halved = [own[: words // 2] + other[: words // 2] for own, other in zip(texts, following)]
+    texts, halved, following = (list(map(" ".join, side)) for side in (texts, halved, following))
+    docs = frame(spark, texts, halved=halved, following=following)
+    signed = add_fingerprints(docs, build_lexicon(docs), {"a": "text", "b": "halved", "c": "following"})
+    related, unrelated = np.array(signed.select(likeness("a", "b"), likeness("a", "c")).collect()).T
+    assert np.mean(related > unrelated) > 0.85 and unrelated.mean() < 0.01
+
+
+@pytest.mark.parametrize("options", [{"shares": ()}, {"shares": (0,)}, {"shares": (1.5,)}, {"min_terms": 0}])
+def test_impossible_subsets_are_refused(options):
+    with pytest.raises(ValueError):
+        Subsets(**options)
+
+
 def test_texts_without_lexicon_terms_match_only_their_equals(spark, lexicon):
     prints = by_id(
         add_fingerprints(frame(spark, ["alpha", "beta", "Alpha!", "?", "!", "", None]), lexicon), "fingerprint"
