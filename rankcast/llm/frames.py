@@ -60,7 +60,7 @@ def stage(df: DataFrame) -> DataFrame:
 
 def document_key(id_column: str, text_column: str) -> Column:
     """A join key that is never null, and tells apart different texts under one id or under no id."""
-    return F.struct(column(id_column).alias("id"), F.hash(utf8(text_column)).alias("check"))
+    return F.struct(column(id_column).alias("id"), F.xxhash64(utf8(text_column)).alias("check"))
 
 
 def whole_row(df: DataFrame) -> Column:
