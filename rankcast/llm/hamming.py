@@ -34,6 +34,8 @@ _HISTOGRAM_BITS = 13
 # A shuffled probe costs about as much as verifying this many candidates.
 _PROBE_COST = 100
 _PAIRS_AT_ONCE = 2**20
+# A tile with this many pairs is compared on its own, in matrices of this size, which fit a processor's cache.
+_MATRIX_PAIRS = 2**15
 
 
 @dataclass(frozen=True)
@@ -217,19 +219,40 @@ def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _close_pairs(tiles: pa.RecordBatch, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of each tile that are within the distance, as places among the listed and the probing."""
+    (listed, heights), (probing, widths) = flat(tiles["listed"]), flat(tiles["probing"])
+    listed, probing = listed.view(np.uint64), probing.view(np.uint64)
+    if len(tiles) == 1:
+        step = max(1, _MATRIX_PAIRS // len(listed))
+        for first in range(0, len(probing), step):
+            close = np.flatnonzero(np.bitwise_count(probing[first : first + step, None] ^ listed) <= distance)
+            yield close % len(listed), first + close // len(listed)
+        return
+    starts, sizes = np.repeat(offsets_of(heights)[:-1], widths), np.repeat(heights, widths)
+    for part in slices(sizes, _PAIRS_AT_ONCE):
+        found, seeking = ranges(starts[part], sizes[part]), np.repeat(np.arange(part.start, part.stop), sizes[part])
+        close = np.bitwise_count(listed[found] ^ probing[seeking]) <= distance
+        yield found[close], seeking[close]
+
+
+def _forest(tiles: pa.RecordBatch, distance: int) -> pa.RecordBatch:
+    """Tie each fingerprint to the smallest that the tiles link it with."""
+    listed, probing = flat(tiles["listed"])[0], flat(tiles["probing"])[0]
+    nodes, node_at = np.unique(np.concatenate([listed, probing]), return_inverse=True)
+    groups = np.arange(len(nodes))
+    for found, seeking in _close_pairs(tiles, distance):
+        groups = merge_groups(groups, node_at[found], node_at[len(listed) + seeking])
+    moved = groups != np.arange(len(nodes))
+    return pa.record_batch({"low": nodes[groups[moved]], "high": nodes[moved]})
+
+
 def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the candidates of each tile, and tie each fingerprint to the smallest that it is linked with."""
+    """Compare the candidates of each large tile on its own, and those of the small ones together."""
     for batch in batches:
-        (listed, heights), (probing, widths) = flat(batch["listed"]), flat(batch["probing"])
-        nodes = np.unique(np.concatenate([listed, probing]))
-        groups = np.arange(len(nodes))
-        starts, sizes = np.repeat(offsets_of(heights)[:-1], widths), np.repeat(heights, widths)
-        for part in slices(sizes, _PAIRS_AT_ONCE):
-            low, high = listed[ranges(starts[part], sizes[part])], np.repeat(probing[part], sizes[part])
-            close = (np.bitwise_count((low ^ high).view(np.uint64)) <= distance) & (low < high)
-            groups = merge_groups(groups, nodes.searchsorted(low[close]), nodes.searchsorted(high[close]))
-        moved = groups != np.arange(len(nodes))
-        yield pa.record_batch({"low": nodes[groups[moved]], "high": nodes[moved]})
+        large = flat(batch["listed"])[1].astype(np.int64) * flat(batch["probing"])[1] >= _MATRIX_PAIRS
+        for tiles in (batch.filter(~large), *(batch.slice(row, 1) for row in np.flatnonzero(large))):
+            yield _forest(tiles, distance)
 
 
 def hamming_links(points: DataFrame, distance: int, plan: SearchPlan = SearchPlan()) -> DataFrame:

@@ -37,6 +37,14 @@ def within(prints, distance):
     return np.bitwise_count(prints[:, None].view(np.uint64) ^ prints.view(np.uint64)) <= distance
 
 
+def assert_links_equal_all_pairs(spark, prints, distance, plan):
+    prints = np.unique(prints)
+    links = hamming_links(spark.createDataFrame(pa.table({"fingerprint": prints})), distance, plan).toArrow()
+    linked = np.zeros((len(prints), len(prints)), bool)
+    linked[tuple(prints.searchsorted(links[end].to_numpy()) for end in ("low", "high"))] = True
+    assert (components(linked) == components(within(prints, distance))).all()
+
+
 def test_fingerprints_equal_the_plain_vote(spark):
     texts = [text for _, text in ODD_ROWS] + ["One", "a B\x0bc", "a b c d", "a b c d e", "É\x1cx\xa0y " * 9]
     found = by_id(frame(spark, texts).select("doc_id", simhash("text").alias("print")), "print")
@@ -67,11 +75,13 @@ def test_links_connect_what_all_pairs_connect(spark, distance, plan):
     for step in range(900):
         source = prints[0] if step % 3 == 0 else prints[random.integers(len(prints))]
         prints.append(source ^ np.bitwise_or.reduce(np.int64(1) << random.choice(64, random.integers(1, 8), False)))
-    prints = np.unique(prints)
-    links = hamming_links(spark.createDataFrame(pa.table({"fingerprint": prints})), distance, plan).toArrow()
-    linked = np.zeros((len(prints), len(prints)), bool)
-    linked[tuple(prints.searchsorted(links[end].to_numpy()) for end in ("low", "high"))] = True
-    assert (components(linked) == components(within(prints, distance))).all()
+    assert_links_equal_all_pairs(spark, prints, distance, plan)
+
+
+def test_a_crowded_cell_keeps_every_link(spark):
+    random = np.random.default_rng(0)
+    crowd, others = random.integers(-(2**27), 0, 1500), random.integers(-(2**63), 2**63 - 1, 300)
+    assert_links_equal_all_pairs(spark, [*crowd, *others, *(others ^ 5)], 4, SearchPlan(32, 512))
 
 
 def test_the_job_equals_brute_force(spark, small):
