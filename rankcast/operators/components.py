@@ -13,18 +13,33 @@ from rankcast.operators.cells import merge_groups
 from rankcast.operators.skew import attach
 from rankcast.runtime import materialize
 
+# About the most edges that a task holds in memory.
+_EDGES_AT_ONCE = 2**19
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Stars with the same connectivity as the given edges, and never more edges than those."""
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
+    roots = nodes[merge_groups(np.arange(len(nodes)), *ends.reshape(2, -1))]
+    return pa.record_batch({"high": nodes[nodes != roots], "low": roots[nodes != roots]})
+
 
 def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars with the same connectivity."""
-    for batch in filter(len, batches):
-        nodes, ends = np.unique([batch["high"].to_numpy(), batch["low"].to_numpy()], return_inverse=True)
-        roots = nodes[merge_groups(np.arange(len(nodes)), *ends.reshape(2, -1))]
-        yield pa.record_batch({"high": nodes[nodes != roots], "low": roots[nodes != roots]})
+    held, edges = [], 0
+    for batch in batches:
+        held.append(batch)
+        edges += len(batch)
+        if edges >= _EDGES_AT_ONCE:
+            yield _stars(held)
+            held, edges = [], 0
+    if edges:
+        yield _stars(held)
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
-    distinct = edges.where("high != low").distinct()
-    return materialize(distinct.mapInArrow(_collapse_batches, "high bigint, low bigint"))
+def _collapse(edges: DataFrame) -> DataFrame:
+    """Store each task's edges as stars, without a shuffle."""
+    return materialize(edges.mapInArrow(_collapse_batches, "high bigint, low bigint"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -34,9 +49,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
+    """Link each node and its smaller neighbours to the smallest of them, with one new edge for each old one."""
     smallest = aggregate(edges, ["high"], {"least": "min(low)"})
-    return project(attach(edges, smallest, ["high"]), {"high": "explode(array(high, low))", "low": "least"})
+    return project(attach(edges, smallest, ["high"]), {"high": "IF(low = least, high, low)", "low": "least"})
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -49,10 +64,11 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Map each `node` to the smallest node connected to it, its `component`.
 
     Nodes are whole numbers. Those that are the smallest of their component are left out. The number
-    of passes grows with the logarithm of the graph's size, not with the length of its chains.
+    of passes grows with the logarithm of the graph's size, not with the length of its chains. No step
+    adds edges, so repeated ones are removed only at the start and at the end.
     """
     ordered = project(edges, {"high": f"bigint(greatest({a}, {b}))", "low": f"bigint(least({a}, {b}))"})
-    stars = _tidy(ordered)
+    stars = _collapse(ordered.where("high != low").distinct())
     while not _is_star_forest(stars):
-        stars = _tidy(_small_star(_tidy(_large_star(stars))))
+        stars = _collapse(_small_star(_collapse(_large_star(stars))))
     return project(stars.distinct(), {"node": "high", "component": "low"})

@@ -8,6 +8,12 @@ from rankcast.plans.hotels import segments
 from rankcast.plans.hotels.columns import MEASURES, TRIP_AND_PARTY
 from tests.helpers import as_if_large, pairwise_distances, point_frame, read_table, settings, standardized, to_pandas
 
+# Edges stay spread over several tasks and batches, so that no task can finish the work alone.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
+}
+
 
 def assert_density_clusters(found, ids, points, radius=0.5, min_points=10):
     close = pairwise_distances(points, points).round(12) <= radius
@@ -31,11 +37,25 @@ def hotels(small):
 def test_components_of_long_chains_that_no_task_sees_whole(spark):
     nodes = np.random.default_rng(6).permutation(240).reshape(2, -1).tolist()
     edges = spark.createDataFrame([pair for chain in nodes for pair in zip(chain, chain[1:])], "a bigint, b bigint")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+    with settings(spark, SCATTERED):
         found = dict(connected_components(edges, "a", "b").collect())
     assert found == {node: min(chain) for chain in nodes for node in chain if node != min(chain)}
 
 
+def test_components_with_a_hub_loops_and_repeated_edges_in_little_memory(spark, monkeypatch):
+    pairs = np.random.default_rng(8).integers(-100, 100, (150, 2))
+    pairs[:50, 0], pairs[50:55, 0] = 99, pairs[50:55, 1]
+    groups = {node: {node} for node in pairs.ravel().tolist()}
+    for a, b in pairs.tolist():
+        merged = groups[a] | groups[b]
+        groups |= dict.fromkeys(merged, merged)
+    edges = spark.createDataFrame([*pairs.tolist(), *pairs[::3, ::-1].tolist()], "a bigint, b bigint")
+    monkeypatch.setattr("rankcast.operators.components._EDGES_AT_ONCE", 8)
+    with settings(spark, SCATTERED):
+        found = sorted(map(tuple, connected_components(edges, "a", "b").collect()))
+    assert found == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_density_clusters_follow_a_ring_through_many_cells(spark, large):
     random = np.random.default_rng(7)
