@@ -118,7 +118,8 @@ def _address(text: bytes, run: dict, min_bytes: int, seen: _Sightings) -> Iterat
     """A run as rows of anchor, first window, count and bytes. Windows known to repeat go without bytes."""
     first, count = run["first"], run["count"]
     piece = text[first : first + count + min_bytes - 1]
-    if seen.settled(piece):
+    # A crowded run of one window is that window, which is counted below. Each occurrence must count once.
+    if (count > 1 or not run["crowded"]) and seen.settled(piece):
         yield None, first, count, None
     elif not run["crowded"]:
         yield run["anchor"], first, count, piece

@@ -73,6 +73,15 @@ def test_removal_equals_brute_force(spark, own):
         )
 
 
+def test_crowded_runs_of_one_window_lose_every_occurrence_in_one_task(spark):
+    own = RepeatSettings(shard_bytes=300)
+    texts = [prose(copies, 200, 10**6)[: own.min_bytes] for copies in (1, 2, 3, 4) for _ in range(copies)]
+    assert {len(text.encode()) for text in texts} == {own.min_bytes}
+    with helpers.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = removal(remove_repeats(frame(spark, texts).coalesce(1), own))
+    assert found == unordered(plain_removal(list(enumerate(texts)), own.min_bytes))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     assert removal(remove_repeats(odd_documents(spark))) == unordered(plain_removal(ODD_ROWS, 200))
     assert remove_repeats(frame(spark, [])).count() == 0
