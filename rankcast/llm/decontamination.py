@@ -3,6 +3,7 @@
 An item that may suffer k edits is cut into k + 1 pieces, of which at least one must survive
 untouched. Exact hits of the pieces point to short windows of a document, and the bit-parallel
 algorithm of Myers (1999) gives the true distance there. No match within the budget is missed.
+In scripts without spaces a quotation need not begin or end with a word, so it is also sought by its letters.
 
 The benchmark goes to the documents, in shards of bounded size that take one scan each.
 """
@@ -10,6 +11,7 @@ The benchmark goes to the documents, in shards of bounded size that take one sca
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -28,6 +30,12 @@ from rankcast.operators.skew import attach
 
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_SLOTS_PER_PIECE = 64
+# Scripts without spaces that `plain_words` leaves in whole phrases: Thai, Lao, Tibetan, Myanmar, Khmer,
+# the Tai scripts, Balinese, Yi, Javanese, rare Han and half-width kana.
+_RUNS_ON = re.compile(
+    r"[\u0e00-\u109f\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\ua000-\ua4cf\ua980-\uaadf"
+    r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 @dataclass(frozen=True)
@@ -35,14 +43,16 @@ class EditBudget:
     """How far a passage may be from an item.
 
     An item of n words may have floor(`error_rate` x n) words replaced, added or left out. Case,
-    punctuation and spacing never count. An item of fewer than `min_words` would turn up by chance,
-    so it matches only a document that says nothing else. `shard_bytes` is about the most benchmark
-    text in one broadcast, and does not change the result.
+    punctuation and spacing never count. An item of fewer than `min_words` must be quoted without edits.
+    If its words also hold fewer than `min_chars` characters, it would turn up by chance, so it matches
+    only a document that says nothing else. `shard_bytes` is about the most benchmark text in one
+    broadcast, and does not change the result.
     """
 
     error_rate: float = 0.2
     min_words: int = 6
     shard_bytes: int = 16 * 2**20
+    min_chars: int = 20
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_rate < 1:
@@ -92,15 +102,51 @@ def _windows(starts: list[int], size: int) -> Iterator[tuple[int, int]]:
     yield low, high
 
 
+def _letters(words: Sequence[bytes]) -> str:
+    return b"".join(words).decode()
+
+
+class _LetterIndex:
+    """The items in scripts without spaces that have `min_chars` characters, by the first so many."""
+
+    def __init__(self, items: Sequence[str], min_chars: int) -> None:
+        self.width = max(1, min_chars)
+        self.by_head: dict[str, list[tuple[int, str]]] = {}
+        for item, letters in enumerate(items):
+            if len(letters) >= self.width and _RUNS_ON.search(letters):
+                self.by_head.setdefault(letters[: self.width], []).append((item, letters))
+
+    def quoted(self, text: bytes) -> dict[int, int]:
+        """The items that a text quotes exactly, each with the word before which its first quotation ends."""
+        if not self.by_head or text.isascii() or not _RUNS_ON.search(text.decode(errors="replace")):
+            return {}
+        words, found = plain_words(text), {}
+        letters, bounds = _letters(words), offsets_of([len(word.decode()) for word in words])
+
+        def may_break(place: int) -> bool:
+            return bounds[bounds.searchsorted(place)] == place or bool(_RUNS_ON.search(letters, place - 1, place + 1))
+
+        for start in range(len(letters) - self.width + 1):
+            for item, own in self.by_head.get(letters[start : start + self.width], ()):
+                if letters.startswith(own, start) and may_break(start) and may_break(start + len(own)):
+                    found.setdefault(item, int(bounds.searchsorted(start + len(own))))
+        return found
+
+
 class _PieceIndex:
     """The items of one shard, and their pieces by hash."""
 
     def __init__(self, ids: list[Any], texts: list[bytes], budget: EditBudget) -> None:
-        items = [(name, hashes(words)) for name, text in zip(ids, texts) if (words := plain_words(text))]
-        self.budget, self.ids = budget, [name for name, _ in items]
-        self.words = np.concatenate([np.empty(0, np.uint64), *(words for _, words in items)])
-        sizes = np.array([len(words) for _, words in items], np.int64)
+        items = [
+            (name, hashes(words), _letters(words)) for name, text in zip(ids, texts) if (words := plain_words(text))
+        ]
+        self.budget, self.ids = budget, [name for name, _, _ in items]
+        self.words = np.concatenate([np.empty(0, np.uint64), *(words for _, words, _ in items)])
+        sizes = np.array([len(words) for _, words, _ in items], np.int64)
         self.bounds = offsets_of(sizes)
+        letters = [own for _, _, own in items]
+        self.too_short = (sizes < budget.min_words) & (np.array(list(map(len, letters))) < budget.min_chars)
+        self.by_letters = _LetterIndex(letters, budget.min_chars)
 
         pieces = np.array([budget.edits(size) + 1 for size in sizes], np.int64)
         item, number = np.repeat(np.arange(len(items)), pieces), ranges(np.zeros_like(pieces), pieces)
@@ -127,7 +173,7 @@ class _PieceIndex:
     def _verify(self, item: int, words: np.ndarray, starts: list[int]) -> tuple[Any, ...] | None:
         """The item's best match in a text, given the places where its pieces suggest that it starts."""
         pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
-        if len(pattern) < self.budget.min_words and len(words) != len(pattern):
+        if self.too_short[item] and len(words) != len(pattern):
             return None
         edits, found = self.budget.edits(len(pattern)), []
         for low, high in _windows([max(0, start - edits) for start in starts], len(pattern) + 2 * edits):
@@ -146,9 +192,13 @@ class _PieceIndex:
             starts = places - bounds[owners] - self.piece_start[pieces]
             for owner, item, start in zip(owners.tolist(), self.piece_item[pieces].tolist(), starts.tolist()):
                 candidates[owner, item].add(start)
-        matches: list[list[tuple[Any, ...]]] = [[] for _ in texts]
+        quoted = list(map(self.by_letters.quoted, texts))
+        matches: list[list[tuple[Any, ...]]] = [
+            [(self.ids[item], 0, int(self.bounds[item + 1] - self.bounds[item]), end) for item, end in own.items()]
+            for own in quoted
+        ]
         for (owner, item), starts in candidates.items():
-            if match := self._verify(item, documents[owner], sorted(starts)):
+            if item not in quoted[owner] and (match := self._verify(item, documents[owner], sorted(starts))):
                 matches[owner].append(match)
         return matches
 
