@@ -40,3 +40,11 @@ def test_partitions_and_passes_do_not_change_the_trees(rows, monkeypatch):
 def test_max_rows_takes_the_smallest_draws(rows):
     bounded = fit_forest(rows, ForestSettings(trees=2, max_depth=1, max_rows=1234))
     assert_same_trees(bounded, fit_forest(rows.orderBy("draw").limit(1234), ForestSettings(trees=2, max_depth=1)))
+
+
+def test_a_regression_forest_learns_the_means_on_any_partitioning(rows):
+    train, own = rows.selectExpr("inputs", "inputs[0] / 7 - 3 AS label", "draw"), ForestSettings(4, 6, 1)
+    single = train.selectExpr("array(inputs[0]) AS inputs", "label", "draw")
+    model, values = forest.fit_regression_forest(single, own), np.arange(50.0)
+    np.testing.assert_allclose(add_trees(np.zeros((1, 50)), model.trees, values[None])[0], values / 7 - 3, atol=0.15)
+    assert_same_trees(forest.fit_regression_forest(single.repartition(5), own), model)
