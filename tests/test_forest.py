@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from rankcast.models import forest
+from rankcast.models import forest, trees
 from rankcast.models.forest import ForestSettings, fit_forest
 from rankcast.models.trees import add_trees
 
@@ -48,3 +48,15 @@ def test_a_regression_forest_learns_the_means_on_any_partitioning(rows):
     model, values = forest.fit_regression_forest(single, own), np.arange(50.0)
     np.testing.assert_allclose(add_trees(np.zeros((1, 50)), model.trees, values[None])[0], values / 7 - 3, atol=0.15)
     assert_same_trees(forest.fit_regression_forest(single.repartition(5), own), model)
+
+
+def test_only_the_sampled_rows_inputs_are_needed_for_the_edges(spark, monkeypatch):
+    monkeypatch.setattr(trees, "_EDGE_SAMPLE_ROWS", 10)
+    inputs = "array(IF(id < 10, double(id), raise_error('not in the sample'))) AS inputs"
+    edges = trees.fit_edges(spark.range(400, numPartitions=4).selectExpr(inputs, "id AS draw"))
+    np.testing.assert_array_equal(edges[np.isfinite(edges)], np.arange(9) + 0.5)
+
+
+def test_a_class_that_never_occurs_has_no_chance(rows):
+    model = forest.fit_binary_forest(rows.where("label = 0"), ForestSettings(trees=2))
+    assert not add_trees(np.zeros((1, 1)), model.trees, np.ones((3, 1))).any()
