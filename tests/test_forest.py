@@ -60,3 +60,12 @@ def test_only_the_sampled_rows_inputs_are_needed_for_the_edges(spark, monkeypatc
 def test_a_class_that_never_occurs_has_no_chance(rows):
     model = forest.fit_binary_forest(rows.where("label = 0"), ForestSettings(trees=2))
     assert not add_trees(np.zeros((1, 1)), model.trees, np.ones((3, 1))).any()
+
+
+def test_comparing_whole_columns_reaches_the_same_leaves_as_single_rows(rows):
+    (tree,) = fit_forest(rows, ForestSettings(trees=1, max_depth=8, min_leaf_rows=2)).trees
+    columns = np.random.default_rng(0).random((3, 20_000)) * [[50], [7], [11]]
+    assert tree._upper_nodes(columns)[1] > 30
+    some = np.arange(0, 20_000, 100)
+    expected = [tree.leaves(columns[:, [row]])[0] for row in some]
+    assert tree.leaves(columns)[some].tolist() == tree.leaves(columns, some).tolist() == expected
