@@ -4,6 +4,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from rankcast.operators import neighbours
 from rankcast.operators.cells import Cells, PointBlocks
 from rankcast.operators.imputation import fill_from_neighbours
 from rankcast.operators.neighbours import nearest_neighbours, nearest_others
@@ -83,3 +84,13 @@ def test_gaps_are_filled_from_the_nearest_rows_that_have_the_value(spark):
     rows = spark.createDataFrame(records, "key int, x double, y double, nobody double")
     filled = fill_from_neighbours(rows, "key", ["x", "y", "nobody"], ["y", "nobody"], count=2)
     assert sorted(map(tuple, filled.collect())) == [*records[:3], (4, 0.5, 15.0, None)]
+
+
+def test_only_points_near_a_cell_border_are_ranked_again(spark, monkeypatch):
+    points, ranked, best = np.random.default_rng(7).random((3000, 2)), [], neighbours._best
+    monkeypatch.setattr(neighbours, "_best", lambda matches, count: ranked.append(matches) or best(matches, count))
+    with settings(spark, as_if_large(2000)):
+        found = to_pandas(nearest_others(point_frame(spark, points), 2)).sort_values(["id", "rank"])
+        assert sum(matches.count() for matches in ranked) < len(points)
+    expected = all_distances(points, points).argsort(axis=1)[:, 1:3]
+    np.testing.assert_array_equal(found.neighbour.to_numpy().reshape(-1, 2), expected)
