@@ -10,17 +10,20 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.functions.sql import aggregate, derive, listed, project, quoted
-from rankcast.runtime import broadcast_limit, estimated_bytes, materialize, max_group_rows
+from rankcast.runtime import broadcast_limit, estimated_bytes, materialize, max_group_rows, parallelism
 
 # The most hot keys that are listed, which bounds the size of their broadcast.
 MAX_LISTED_KEYS = 10_000
 # The most values in a broadcast lookup, however well its file is compressed: 128 MB of numbers.
 MAX_BROADCAST_VALUES = 2**24
+# Spark sizes tasks by compressed bytes and never adds any, so large sorts are sized by their rows.
+_ROWS_PER_SORT = 400_000
 
 
 class KeySizes:
@@ -31,6 +34,11 @@ class KeySizes:
         self._hot: DataFrame | None = None
         self._counting = threading.Lock()
 
+    @cached_property
+    def rows(self) -> int:
+        """The rows of all keys."""
+        return self.df.count()
+
     def hot(self, keys: Sequence[str]) -> DataFrame:
         """The hot values of one of the key sets, with their `_rows`."""
         names = list(dict.fromkeys(name for own in self.key_sets for name in own))
@@ -44,16 +52,28 @@ class KeySizes:
         return self._hot.where(f"_set = {absent}")
 
 
-def _hot_keys(df: DataFrame | KeySizes, keys: Sequence[str]) -> tuple[DataFrame, list[int]]:
-    """The heaviest hot keys, as a `_key` struct with its `_rows`, and those row counts."""
+def _hot_keys(df: DataFrame | KeySizes, keys: Sequence[str]) -> tuple[DataFrame, list[int], int]:
+    """The heaviest hot keys, as a `_key` struct with its `_rows`, those row counts, and about the rows of all keys."""
     if isinstance(df, KeySizes):
-        sizes = df.hot(keys)
+        sizes = derive(df.hot(keys), {"_hot": "TRUE"})
     else:
-        sizes = aggregate(df, keys, {"_rows": "count(*)"}).where(f"_rows > {max_group_rows(df.sparkSession)}")
-    heaviest = sizes.orderBy(F.desc("_rows")).limit(MAX_LISTED_KEYS)
-    hot = project(heaviest, {"_key": f"struct({listed(keys)})"}, "_rows")
-    found = hot.toArrow()
-    return hot.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else hot, found["_rows"].to_pylist()
+        # The keys that are not hot are added up in one row.
+        is_hot = f"_rows > {max_group_rows(df.sparkSession)}"
+        named = {key: f"IF({is_hot}, {quoted(key)}, NULL)" for key in keys}
+        counted = project(aggregate(df, keys, {"_rows": "count(*)"}), named, {"_hot": is_hot}, "_rows")
+        sizes = aggregate(counted, [*keys, "_hot"], {"_rows": "sum(_rows)"})
+    sizes = project(sizes, {"_key": f"struct({listed(keys)})"}, "_rows", "_hot")
+    heaviest = sizes.orderBy("_hot", F.desc("_rows")).limit(MAX_LISTED_KEYS + 1).toArrow()
+    rows = df.rows if isinstance(df, KeySizes) else sum(heaviest["_rows"].to_pylist())
+    found = heaviest.filter(heaviest["_hot"])[:MAX_LISTED_KEYS]
+    hot = sizes.sparkSession.createDataFrame(found, sizes.schema) if found.num_rows else sizes.limit(0)
+    return hot.drop("_hot"), found["_rows"].to_pylist(), rows
+
+
+def _dealt(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """A frame dealt by key to enough tasks to sort `rows` rows in memory, if that is more than run at once."""
+    tasks = math.ceil(rows / _ROWS_PER_SORT)
+    return df.repartition(tasks, *map(quoted, keys)) if tasks > parallelism(df.sparkSession) else df
 
 
 def by_group_size(
@@ -68,14 +88,14 @@ def by_group_size(
     Both must give the same columns. `sized_by` is a cheaper frame to count in, with at least as
     many rows per key as `df`, or the `KeySizes` of one.
     """
-    hot, sizes = _hot_keys(df if sized_by is None else sized_by, keys)
+    hot, sizes, rows = _hot_keys(df if sized_by is None else sized_by, keys)
     if not sizes:
-        return bounded(df)
+        return bounded(_dealt(df, keys, rows))
     if len(sizes) == MAX_LISTED_KEYS:
         return unbounded(df)
     keyed = derive(df, {"_key": f"struct({listed(keys)})"})
     calm, heavy = (keyed.join(F.broadcast(hot), "_key", how).drop("_key") for how in ("anti", "semi"))
-    return bounded(calm).unionByName(unbounded(heavy))
+    return bounded(_dealt(calm, keys, rows - sum(sizes))).unionByName(unbounded(heavy))
 
 
 def attach(
@@ -99,7 +119,7 @@ def attach(
     # Distinct keys take at least a byte each, so a small enough file needs no count.
     if size <= limit and (size <= most_rows or lookup.count() <= most_rows):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot, sizes = _hot_keys(facts if sized_by is None else sized_by, keys)
+    hot, sizes, _ = _hot_keys(facts if sized_by is None else sized_by, keys)
     if not sizes:
         return facts.join(lookup.hint("merge"), keys, how)
     share = max_group_rows(facts.sparkSession)
