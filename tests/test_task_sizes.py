@@ -20,3 +20,10 @@ def test_a_window_takes_more_tasks_for_more_rows(rows):
     found = with_tasks(over_groups(rows, ["key"], {"lowest": Total("min(id)")}))
     assert len(found) == 6000 and (found.lowest == 3 * found.key).all()
     assert found.task.value_counts().max() < 600
+
+
+def test_a_shuffled_join_takes_more_tasks_for_more_rows(spark, rows):
+    lookup = spark.range(2000).selectExpr("id AS key", "-id AS value")
+    found = with_tasks(skew.attach(rows, lookup, ["key"], sized_by=skew.KeySizes(rows, ["key"])))
+    assert len(found) == 6000 and (found.value == -found.key).all()
+    assert found.task.value_counts().max() < 600
