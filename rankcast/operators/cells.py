@@ -184,7 +184,9 @@ class PointBlocks:
         for cell, rows in self.cells.within(queries, bound):
             found += [candidates(chunk, self.members[cell]) for chunk in _chunks(rows[home[rows] != cell])]
         query, point = (np.concatenate(side) for side in zip(*found))
-        exact = distances(queries[query], self.points[point]).round(self.decimals)
+        exact = np.empty(len(query))
+        for pairs in _chunks(np.arange(len(query))):
+            exact[pairs] = distances(queries[query[pairs]], self.points[point[pairs]]).round(self.decimals)
         order = np.lexsort((point, exact, query))
         query, point, exact = query[order], point[order], exact[order]
         keep = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (exact <= reach[query])

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -94,3 +96,15 @@ def test_only_points_near_a_cell_border_are_ranked_again(spark, monkeypatch):
         assert sum(matches.count() for matches in ranked) < len(points)
     expected = all_distances(points, points).argsort(axis=1)[:, 1:3]
     np.testing.assert_array_equal(found.neighbour.to_numpy().reshape(-1, 2), expected)
+
+
+def test_a_task_never_holds_the_coordinates_of_all_its_pairs():
+    random = np.random.default_rng(8)
+    blocks, queries = PointBlocks(random.normal(size=(1000, 28)), 9), random.normal(size=(20_000, 28))
+    tracemalloc.start()
+    try:
+        found, *_ = blocks.nearest(queries, 10, np.full(len(queries), np.inf))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 200_000 and peak < 80e6
