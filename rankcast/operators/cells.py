@@ -167,15 +167,17 @@ class PointBlocks:
         Ties go to the earlier point.
         """
         bound = np.minimum((reach + self.tie) ** 2, np.finfo(float).max / 2)
+        closest = np.full((len(queries), k), np.inf)
 
-        def candidates(rows: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def candidates(rows: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             squares, margin = _estimated_squares(queries[rows], self.points[members], self.tie)
             hopeful = squares.min(axis=1) <= bound[rows] + margin
             rows, squares, margin = rows[hopeful], squares[hopeful], margin[hopeful]
-            if len(members) >= k:
-                bound[rows] = np.minimum(bound[rows], np.partition(squares, k - 1, axis=1)[:, k - 1] + margin)
-            query, member = np.nonzero(squares <= (bound[rows] + margin)[:, None])
-            return rows[query], members[member]
+            own = np.partition(squares, min(k, len(members)) - 1, axis=1)[:, :k] + margin[:, None]
+            closest[rows] = np.sort(np.hstack([closest[rows], own]), axis=1)[:, :k]
+            bound[rows] = np.minimum(bound[rows], closest[rows, -1])
+            query, member = np.divmod(np.flatnonzero(squares <= (bound[rows] + margin)[:, None]), len(members))
+            return rows[query], members[member], squares[query, member] - margin[query]
 
         home, found = np.zeros(len(queries), int), []
         for cell, rows in self.cells.homes(queries):
@@ -183,7 +185,9 @@ class PointBlocks:
             found += [candidates(chunk, self.members[cell]) for chunk in _chunks(rows)]
         for cell, rows in self.cells.within(queries, bound):
             found += [candidates(chunk, self.members[cell]) for chunk in _chunks(rows[home[rows] != cell])]
-        query, point = (np.concatenate(side) for side in zip(*found))
+        query, point, least = (np.concatenate(side) for side in zip(*found))
+        hopeful = least <= bound[query]
+        query, point = query[hopeful], point[hopeful]
         exact = np.empty(len(query))
         for pairs in _chunks(np.arange(len(query))):
             exact[pairs] = distances(queries[query[pairs]], self.points[point[pairs]]).round(self.decimals)

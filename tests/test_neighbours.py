@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from rankcast.operators import neighbours
+from rankcast.operators import cells, neighbours
 from rankcast.operators.cells import Cells, PointBlocks
 from rankcast.operators.imputation import fill_from_neighbours
 from rankcast.operators.neighbours import nearest_neighbours, nearest_others
@@ -108,3 +108,12 @@ def test_a_task_never_holds_the_coordinates_of_all_its_pairs():
     finally:
         tracemalloc.stop()
     assert len(found) == 200_000 and peak < 80e6
+
+
+def test_candidates_that_later_blocks_beat_are_not_measured(monkeypatch):
+    random, measured, distances = np.random.default_rng(9), [], cells.distances
+    points, queries = random.random((8000, 16)), random.random((300, 16))
+    queries[:, 12:] = np.nan
+    monkeypatch.setattr(cells, "distances", lambda a, b: measured.append(len(a)) or distances(a, b))
+    found, *_ = PointBlocks(points, 12, range(12)).nearest(queries, 5, np.full(300, np.inf))
+    assert sum(measured) == len(found) == 1500
