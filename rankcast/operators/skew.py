@@ -63,6 +63,8 @@ def _hot_keys(df: DataFrame | KeySizes, keys: Sequence[str]) -> tuple[DataFrame,
         counted = project(aggregate(df, keys, {"_rows": "count(*)"}), named, {"_hot": is_hot}, "_rows")
         sizes = aggregate(counted, [*keys, "_hot"], {"_rows": "sum(_rows)"})
     sizes = project(sizes, {"_key": f"struct({listed(keys)})"}, "_rows", "_hot")
+    # Arrow refuses a null struct whose fields are declared not null.
+    sizes = sizes.withColumn("_key", F.col("_key").cast(sizes.schema["_key"].dataType.toNullable()))
     heaviest = sizes.orderBy("_hot", F.desc("_rows")).limit(MAX_LISTED_KEYS + 1).toArrow()
     rows = df.rows if isinstance(df, KeySizes) else sum(heaviest["_rows"].to_pylist())
     found = heaviest.filter(heaviest["_hot"])[:MAX_LISTED_KEYS]
