@@ -1,10 +1,11 @@
 import pytest
 
 from rankcast.functions.sql import project
-from rankcast.plans.hotels import ranking
-from rankcast.plans.hotels.features import FEATURES
+from rankcast.plans.hotels import features, ranking, training_set
+from rankcast.plans.hotels.features import FEATURES, HOTEL_FEATURES
+from rankcast.plans.hotels.training_set import _FOLD, MODEL_INPUTS, TrainingHistory
 from rankcast.runtime import materialize, wide_rows
-from tests.helpers import settings
+from tests.helpers import NO_BROADCAST, settings, to_pandas
 
 METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
 
@@ -35,3 +36,22 @@ def test_a_chosen_method_size_is_left_alone(spark):
         with wide_rows(spark):
             assert spark.conf.get(METHOD_BYTES) == "20000"
         assert spark.conf.get(METHOD_BYTES) == "20000"
+
+
+def test_examples_get_their_folds_totals_and_their_ranks_from_two_joins(spark, examples, outputs, monkeypatch):
+    searches = project(spark.range(30), {"srch_id": "id", "split": "'train'"})
+    hotels = project(spark.range(6), {"prop_id": "id"}, dict.fromkeys(HOTEL_FEATURES, "1D"))
+    totals = {"other_rows": "100L", "other_clicks": "id", "other_bookings": "0L"}
+    folds = project(spark.range(23), {"prop_id": "id DIV 5", "fold": "int(id % 5)"}, totals)
+    ranks = project(spark.range(0, 150, 4), {"srch_id": "id DIV 5", "prop_id": "id % 7", "fm_rank": "int(id)"})
+    history, joins, attach = TrainingHistory(MODEL_INPUTS, searches, hotels, folds, ranks), [], features.attach
+    for module in (features, training_set):
+        monkeypatch.setattr(module, "attach", lambda *given, **named: joins.append(given[2]) or attach(*given, **named))
+    with settings(spark, NO_BROADCAST):
+        written = history.examples(examples.drop("split", "fm_rank"), outputs)
+    found = to_pandas(project(written, "srch_id", "prop_id", "fm_rank", "click_bool_cnt", _FOLD))
+    expected = [(row // 5, row % 7, 0 if row % 4 else row) for row in range(150)]
+    assert sorted(zip(found.srch_id, found.prop_id, found.fm_rank)) == sorted(expected)
+    clicks = 5 * found.prop_id + found.fold
+    assert found.click_bool_cnt.tolist() == pytest.approx((clicks.where(clicks < 23, 0) * 1.25 / 0.7).tolist())
+    assert joins == [["srch_id"], ["prop_id"]]
