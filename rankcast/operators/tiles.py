@@ -7,18 +7,19 @@ the index. Only matches leave the task; the pairs that were compared are never r
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from rankcast.functions.sql import aggregate, derive, project, small_table
-from rankcast.runtime import map_concurrently, max_group_rows, parallelism, partitions_for
+from rankcast.runtime import checkpoint, map_concurrently, max_group_rows, parallelism, partitions_for
 
 Matcher = Callable[[pa.Table], pa.Table]
 MatcherFactory = Callable[[pa.Table], Matcher]
@@ -27,6 +28,8 @@ _MAX_TILE_ROWS = 65_536
 _MIN_VISITORS = 1024
 _MAX_TASKS_PER_CORE = 100
 _PACKS_AT_ONCE = 128
+_MAX_SEATED_VISITORS = 16_384
+_TILES_PER_SHELF = 128
 
 
 def tile_rows(spark: SparkSession) -> int:
@@ -65,6 +68,48 @@ def match_by_broadcast(
     return visitors.repartition(tasks, "id").mapInArrow(match, schema)
 
 
+def packed_partitions(df: DataFrame, name: str) -> DataFrame:
+    """One row for each partition, which must be of bounded size, with its rows as a pickled Arrow table."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := list(filter(len, batches)):
+            yield pa.record_batch({name: [pickle.dumps(pa.Table.from_batches(filled).combine_chunks())]})
+
+    return df.mapInArrow(pack, f"{name} binary")
+
+
+def match_by_scan(
+    residents: DataFrame,
+    order: Column,
+    visitors: DataFrame,
+    match: Callable[[pa.Table, Iterator[pa.Table]], pa.Table],
+    schema: StructType,
+) -> tuple[DataFrame, int]:
+    """Match every visitor against any number of residents, shuffling each row of either side only once.
+
+    The residents are stored as tiles, about in the given `order`, and a bounded number of tiles form a shelf.
+    A task holds some visitors, and `match` gets them with the tiles of a shelf, one after another.
+    Also returns the number of shelves, each of which gives its own matches.
+    """
+    spark, limit = visitors.sparkSession, tile_rows(visitors.sparkSession)
+    living, visiting = map_concurrently(spark, lambda side: side.count(), (residents, visitors))
+    tiles = max(1, math.ceil(2 * living / limit))
+    shelves = math.ceil(tiles / _TILES_PER_SHELF)
+    seats = min(limit, _MAX_SEATED_VISITORS)
+    tasks = max(partitions_for(spark, visiting, _MIN_VISITORS // 4), math.ceil(visiting / seats))
+    stored = checkpoint(packed_partitions(residents.repartitionByRange(tiles, order, "id"), "residents"))
+    seated = packed_partitions(visitors.repartition(tasks, F.xxhash64("id")), "visitors")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if first := next(filter(len, batches), None):
+            shelf = (pickle.loads(tile.as_buffer()) for batch in chain([first], batches) for tile in batch["residents"])
+            yield from match(pickle.loads(first["visitors"][0].as_buffer()), shelf).to_batches(_MIN_VISITORS)
+
+    # The hint pairs whole partitions, so a task sees a single pack of visitors.
+    paired = stored.coalesce(shelves).crossJoin(seated.hint("shuffle_replicate_nl"))
+    return paired.mapInArrow(scan, schema), shelves
+
+
 def packed_visits(
     visitors: DataFrame, visits: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
 ) -> DataFrame:

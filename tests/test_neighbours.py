@@ -117,3 +117,27 @@ def test_candidates_that_later_blocks_beat_are_not_measured(monkeypatch):
     monkeypatch.setattr(cells, "distances", lambda a, b: measured.append(len(a)) or distances(a, b))
     found, *_ = PointBlocks(points, 12, range(12)).nearest(queries, 5, np.full(300, np.inf))
     assert sum(measured) == len(found) == 1500
+
+
+def test_a_point_travels_once_to_adjoining_cells_and_finds_the_same(spark, monkeypatch):
+    points, ranked, best = point_frame(spark, np.random.default_rng(10).normal(size=(1500, 8))), [], neighbours._best
+    monkeypatch.setattr(neighbours, "PROBED_CELL_ROWS", 32)
+    monkeypatch.setattr(neighbours, "_best", lambda matches, count: ranked.append(matches) or best(matches, count))
+    found = sorted(nearest_others(points, 3, probes=7).collect())
+    assert ranked[0].count() < 3 * 4 * 1500
+    monkeypatch.setattr(neighbours, "_CELLS_PER_DISTRICT", 1)
+    assert sorted(nearest_others(points, 3, probes=7).collect()) == found
+    assert ranked[1].count() == (8 * 4 - 1) * 1500
+
+
+def test_queries_that_reach_most_cells_are_not_copied_to_them(spark, monkeypatch):
+    random = np.random.default_rng(11)
+    points, queries = (random.integers(0, 3, (count, 16)).astype(float) for count in (700, 100))
+    queries[:, 12:] = np.nan
+    monkeypatch.setattr(neighbours, "packed_visits", lambda *_: pytest.fail("the queries were copied"))
+    with settings(spark, as_if_large(40)):
+        sides = point_frame(spark, queries), point_frame(spark, points).selectExpr("struct(id, -id) AS id", "point")
+        nearest = nearest_neighbours(*sides, 4, decimals=9, complete_axes=range(12))
+        found = to_pandas(nearest.selectExpr("id", "rank", "neighbour.id AS neighbour"))
+    expected = all_distances(queries, points).argsort(axis=1, kind="stable")[:, :4]
+    np.testing.assert_array_equal(found.sort_values(["id", "rank"]).neighbour.to_numpy().reshape(-1, 4), expected)
